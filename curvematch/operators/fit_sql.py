@@ -6,28 +6,28 @@ queries spell the rules out row by row -- unpivoted curves, explicit joins on
 x, window ranking -- which is the slow, obvious way the Spark plans avoid.
 """
 
-# Validated inputs: distinct rows; catalogues and studies with one x carried by
+# Validated inputs (table names are template fields): distinct rows; catalogues and studies with one x carried by
 # two different rows are rejected; usable x only; values unpivoted to rows with
 # NULL and NaN cells dropped.
-FIT_INPUTS_CTES = """
-cat_d AS (SELECT DISTINCT * FROM ideal_curves),
+FIT_INPUTS_TEMPLATE = """
+cat_d AS (SELECT DISTINCT * FROM {ideal}),
 cat_bad AS (
   SELECT DISTINCT catalogue_id FROM cat_d
   WHERE x IS NOT NULL AND NOT isnan(x)
   GROUP BY catalogue_id, x HAVING count(*) > 1),
 cat_ok AS (
-  SELECT DISTINCT catalogue_id FROM ideal_curves
+  SELECT DISTINCT catalogue_id FROM {ideal}
   WHERE catalogue_id NOT IN (SELECT catalogue_id FROM cat_bad)),
-tr_d AS (SELECT DISTINCT * FROM training_series),
+tr_d AS (SELECT DISTINCT * FROM {training}),
 tr_bad AS (
   SELECT DISTINCT study_id FROM tr_d
   WHERE x IS NOT NULL AND NOT isnan(x)
   GROUP BY study_id, x HAVING count(*) > 1),
 st_ok AS (
-  SELECT s.study_id, s.catalogue_id FROM studies s
+  SELECT s.study_id, s.catalogue_id FROM {studies} s
   WHERE s.catalogue_id IN (SELECT catalogue_id FROM cat_ok)
     AND s.study_id NOT IN (SELECT study_id FROM tr_bad)
-    AND s.study_id IN (SELECT study_id FROM training_series)),
+    AND s.study_id IN (SELECT study_id FROM {training})),
 cl_all AS (
   UNPIVOT (SELECT * FROM cat_d WHERE x IS NOT NULL AND NOT isnan(x)
            AND catalogue_id IN (SELECT catalogue_id FROM cat_ok))
@@ -54,6 +54,9 @@ ranked AS (
 best AS (SELECT * FROM ranked WHERE rnk = 1)
 """
 
+FIT_INPUTS_CTES = FIT_INPUTS_TEMPLATE.format(
+    studies="studies", ideal="ideal_curves", training="training_series")
+
 SSE_SCORES_SQL = "WITH " + FIT_INPUTS_CTES + """
 SELECT study_id, series, catalogue_id, candidate, n_overlap, sse, max_dev FROM scores
 """

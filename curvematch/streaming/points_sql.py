@@ -1,0 +1,10 @@
+"""Reference SQL (DuckDB dialect) for the final state of the streaming point jobs."""
+
+from curvematch.operators.assign_sql import BAND_CTES
+
+# Hourly counts per study once every point has streamed in (late rows included).
+HOURLY_MATCH_COUNTS_SQL = "WITH " + BAND_CTES + """
+SELECT study_id, CAST(date_trunc('hour', observed_at AT TIME ZONE 'UTC') AS TIMESTAMP) AS window_start,
+       CAST(count(*) AS BIGINT) AS n_points, CAST(count(ideal_func_no) AS BIGINT) AS matched
+FROM labels GROUP BY ALL
+"""
