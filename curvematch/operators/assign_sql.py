@@ -164,3 +164,23 @@ SELECT p.point_id, p.received_at, p.study_id, p.x, p.y,
        round_even(w.delta * 1e6, 0) / 1e6 AS delta_y, w.series AS ideal_func_no
 FROM test_points p LEFT JOIN win w ON w.point_id = p.point_id AND w.received_at = p.received_at
 """
+
+TEAM_MATCH_SUMMARY_SQL = "WITH " + BAND_CTES + """,
+per AS (SELECT study_id, count(*) AS n, count(ideal_func_no) AS m FROM labels GROUP BY study_id)
+SELECT lower(regexp_replace(trim(s.team), '\\s+', ' ', 'g')) AS team, CAST(count(*) AS BIGINT) AS n_studies,
+       CAST(coalesce(sum(p.n), 0) AS BIGINT) AS n_points, CAST(coalesce(sum(p.m), 0) AS BIGINT) AS matched,
+       CASE WHEN coalesce(sum(p.n), 0) > 0 THEN sum(p.m) / sum(p.n) END AS match_rate
+FROM studies s LEFT JOIN per p ON p.study_id = s.study_id
+GROUP BY 1
+"""
+
+SOURCE_MATCH_SUMMARY_SQL = "WITH " + BAND_CTES + """
+SELECT lower(regexp_replace(trim(t.source), '\\s+', ' ', 'g')) AS source, CAST(count(*) AS BIGINT) AS n_points,
+       CAST(count(*) FILTER (WHERE NOT coalesce(isfinite(t.x) AND isfinite(t.y), false)) AS BIGINT) AS n_unusable,
+       CAST(count(l.ideal_func_no) AS BIGINT) AS matched,
+       count(l.ideal_func_no) / count(*) AS match_rate
+FROM test_points t
+JOIN (SELECT DISTINCT point_id, received_at, ideal_func_no FROM labels) l
+  ON l.point_id = t.point_id AND l.received_at = t.received_at
+GROUP BY 1
+"""

@@ -201,3 +201,42 @@ def tolerance_factor_sweep(banded: DataFrame, studies_with_points: DataFrame,
         for i, f in enumerate(factors)
     ])
     return per_study.select("study_id", F.inline(rows))
+
+
+def normalised_label(c):
+    """Case- and blank-insensitive form of a free-text label ('  Optics ' -> 'optics'); NULL stays NULL."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.lower(F.regexp_replace(F.trim(col), r"\s+", " "))
+
+
+def team_match_summary(studies: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Per team (spelling normalised): studies, points, matched points and match rate.
+
+    Points are reduced to one row per study first (partial aggregate), so the
+    join to the studies table moves one row per study, not the points.
+    """
+    per_study = points_by_study(labelled)
+    teams = studies.select("study_id", normalised_label("team").alias("team"))
+    joined = teams.join(per_study, "study_id", "left")
+    out = joined.groupBy("team").agg(
+        F.count(F.lit(1)).alias("n_studies"),
+        F.coalesce(F.sum("n_points"), F.lit(0)).cast("bigint").alias("n_points"),
+        F.coalesce(F.sum("matched"), F.lit(0)).cast("bigint").alias("matched"),
+    )
+    return out.withColumn(
+        "match_rate", F.when(F.col("n_points") > 0, F.col("matched") / F.col("n_points"))
+    )
+
+
+def source_match_summary(labelled: DataFrame) -> DataFrame:
+    """Per instrument source (spelling normalised, NULL kept as its own group):
+    readings, readings with unusable values, matched readings and match rate."""
+    from curvematch.functions.columns import is_finite
+
+    usable = is_finite("x") & is_finite("y")
+    out = labelled.groupBy(normalised_label("source").alias("source")).agg(
+        F.count(F.lit(1)).alias("n_points"),
+        F.count_if(~usable).alias("n_unusable"),
+        F.count("ideal_func_no").alias("matched"),
+    )
+    return out.withColumn("match_rate", F.col("matched") / F.col("n_points"))

@@ -160,7 +160,7 @@ class SubmissionRun:
 
 
 def prepare_submissions(uploads: DataFrame, upload_lines: DataFrame) -> SubmissionRun:
-    parsed = parse_uploads(uploads, upload_lines)
+    parsed = parse_uploads(uploads, upload_lines).settle()
     quarantine = materialize(submission_quarantine(parsed)).df
     ok = quarantine.where(F.col("status") == "ok").select("submission_id")
     return SubmissionRun(parsed, quarantine, ok, submission_fit_inputs(parsed, ok))

@@ -290,6 +290,17 @@ def approx_distinct_points(spark: SparkSession, folder: str) -> DataFrame:
     return reports.approx_distinct_points(load_tables(spark, folder).test_points)
 
 
+def team_match_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Match counts per team, with team spellings normalised (case, blanks)."""
+    run = _run(spark, folder)
+    return reports.team_match_summary(run.tables.studies, run.labelled())
+
+
+def source_match_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Match counts per instrument source, with source spellings normalised (case, blanks)."""
+    return reports.source_match_summary(_run(spark, folder).labelled())
+
+
 # --- CSV uploads -----------------------------------------------------------------
 
 def _parsed(spark: SparkSession, folder: str):

@@ -58,3 +58,8 @@ CASES = [
 def test_matches_reference_sql(spark, request, scale, job, sql):
     folder = request.getfixturevalue(scale)
     assert_same_rows(job(spark, folder), duck(folder, sql))
+
+
+def test_team_and_source_summaries(spark, odd):
+    assert_same_rows(jobs.team_match_summary(spark, odd), duck(odd, assign_sql.TEAM_MATCH_SUMMARY_SQL))
+    assert_same_rows(jobs.source_match_summary(spark, odd), duck(odd, assign_sql.SOURCE_MATCH_SUMMARY_SQL))
