@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 # Row bound below which a lookup side is broadcast.  Lookup rows here are at
 # most a few hundred bytes wide, so the bound keeps a broadcast under ~200 MB.
+# A session can lower or raise it with the setting below.
 MAX_BROADCAST_ROWS = 1_000_000
+BROADCAST_ROWS_CONF = "curvematch.maxBroadcastRows"
 
 
 class Materialized:
@@ -41,9 +43,15 @@ def materialize(df: DataFrame) -> Materialized:
     return Materialized(saved, saved.count())
 
 
+def broadcast_bound(df: DataFrame) -> int:
+    """The session's row bound for broadcasting a lookup side."""
+    configured = df.sparkSession.conf.get(BROADCAST_ROWS_CONF, None)
+    return int(configured) if configured is not None else MAX_BROADCAST_ROWS
+
+
 def lookup_join(big: DataFrame, lookup: DataFrame, on, how: str = "inner",
                 lookup_rows: int | None = None,
-                max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                max_broadcast_rows: int | None = None) -> DataFrame:
     """Join ``big`` to a lookup side, broadcasting it only when its size is proven small.
 
     ``lookup_rows`` is the known row count of a materialized lookup side.
@@ -51,7 +59,8 @@ def lookup_join(big: DataFrame, lookup: DataFrame, on, how: str = "inner",
     the lookup side's shuffle output at run time and broadcasts it only when
     that measured size is under ``spark.sql.adaptive.autoBroadcastJoinThreshold``.
     """
-    if lookup_rows is not None and lookup_rows <= max_broadcast_rows:
+    bound = broadcast_bound(big) if max_broadcast_rows is None else max_broadcast_rows
+    if lookup_rows is not None and lookup_rows <= bound:
         return big.join(F.broadcast(lookup), on, how)
     return big.join(lookup, on, how)
 

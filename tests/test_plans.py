@@ -48,3 +48,26 @@ def test_labels_do_not_depend_on_partitioning(spark, sf0001):
     base = run.assignments()
     shuffled = run.assignments(run.tables.test_points.repartition(7, "x"))
     assert base.exceptAll(shuffled).count() == 0 and shuffled.exceptAll(base).count() == 0
+
+
+def test_shuffle_path_above_the_broadcast_bound_gives_the_same_labels(spark, sf0001):
+    run = StudyRun(load_tables(spark, sf0001))
+    broadcast = run.assignments()
+    expected = broadcast.collect()
+    keys = ["curvematch.maxBroadcastRows", "spark.sql.autoBroadcastJoinThreshold",
+            "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    old = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "0" if k.startswith("curvematch") else "-1")
+        shuffled = run.assignments()
+        plan = _plan(shuffled)
+        assert "BroadcastHashJoin" not in plan and "SortMergeJoin" in plan
+        got = shuffled.collect()
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert sorted(repr(tuple(r)) for r in got) == sorted(repr(tuple(r)) for r in expected)
