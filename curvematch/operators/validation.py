@@ -18,7 +18,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curvematch.functions.columns import is_missing, nan_to_null
+from curvematch.functions.columns import curve_name, is_missing, nan_to_null
 from curvematch.operators.joins import lookup_join
 from curvematch.sources.tables import CANDIDATES, SERIES
 
@@ -125,33 +125,46 @@ def empty_candidates(ideal_curves: DataFrame) -> DataFrame:
 def duplicate_candidates(ideal_curves: DataFrame) -> DataFrame:
     """Candidates equal, cell by cell, to an earlier candidate of the same catalogue.
 
-    Equality treats NULL and NaN alike as missing.  For every pair (i < k) a
-    per-row flag is aggregated with ``bool_and`` per catalogue, so the cost is
-    one pass with a fixed number of aggregates; candidates with no usable
-    value are left out.
+    Equality treats NULL and NaN alike as missing; candidates with no usable
+    value are left out.  Two passes, both linear in the catalogue:
+
+    1. per catalogue and candidate, two order-independent fingerprints of its
+       cells keyed by their row (XOR and a bounded sum of 64-bit hashes of
+       (row hash, cell)); equal columns always have equal fingerprints;
+    2. only candidate pairs with equal fingerprints (normally just the true
+       duplicates) are verified exactly, row by row, with ``bool_and``.
     """
-    cleaned = ideal_curves.select(
-        "catalogue_id", *[nan_to_null(c).alias(c) for c in CANDIDATES]
+    values = [nan_to_null(c).alias(c) for c in CANDIDATES]
+    cleaned = ideal_curves.select("catalogue_id", "x", *values)
+    row_hash = F.xxhash64(*[F.col(c) for c in ["catalogue_id", "x", *CANDIDATES]])
+    keyed = cleaned.withColumn("_row", row_hash)
+    aggs = []
+    for k, c in enumerate(CANDIDATES, 1):
+        cell = F.xxhash64(F.col("_row"), F.coalesce(F.col(c).cast("string"), F.lit("<missing>")))
+        aggs += [
+            F.count(F.col(c)).alias(f"n_{k}"),
+            F.bit_xor(cell).alias(f"x_{k}"),
+            F.sum(F.pmod(cell, F.lit(1 << 30))).alias(f"s_{k}"),
+        ]
+    prints = keyed.groupBy("catalogue_id").agg(*aggs)
+    per_candidate = prints.select("catalogue_id", F.inline(F.array(*[
+        F.struct(F.lit(k).alias("k"), F.col(f"n_{k}").alias("n"),
+                 F.col(f"x_{k}").alias("fx"), F.col(f"s_{k}").alias("fs"))
+        for k in range(1, len(CANDIDATES) + 1)
+    ]))).where(F.col("n") > 0)
+    a = per_candidate.select("catalogue_id", F.col("k").alias("i"), "fx", "fs")
+    b = per_candidate.select("catalogue_id", "k", "fx", "fs")
+    suspects = a.join(b, ["catalogue_id", "fx", "fs"]).where(F.col("i") < F.col("k")) \
+        .select("catalogue_id", "i", "k")
+    cells = F.array(*[F.col(c) for c in CANDIDATES])
+    rows = cleaned.select("catalogue_id", cells.alias("_vals"))
+    checked = rows.join(suspects, "catalogue_id").groupBy("catalogue_id", "i", "k").agg(
+        F.bool_and(F.element_at("_vals", F.col("i")).eqNullSafe(F.element_at("_vals", F.col("k"))))
+        .alias("same")
+    )
+    return checked.where("same").groupBy("catalogue_id", "k").agg(F.min("i").alias("i")).select(
+        "catalogue_id", curve_name(F.col("k")).alias("candidate"), curve_name(F.col("i")).alias("same_as")
     )
-    aggs = [F.count(F.col(c)).alias(f"n_{c}") for c in CANDIDATES]
-    for k in range(2, len(CANDIDATES) + 1):
-        for i in range(1, k):
-            a, b = F.col(f"y{i}"), F.col(f"y{k}")
-            aggs.append(F.bool_and(a.eqNullSafe(b)).alias(f"eq_{i}_{k}"))
-    per_cat = cleaned.groupBy("catalogue_id").agg(*aggs)
-    rows = []
-    for k in range(2, len(CANDIDATES) + 1):
-        same_as = F.lit(None).cast("string")
-        for i in range(k - 1, 0, -1):
-            same_as = F.when(
-                F.col(f"eq_{i}_{k}") & (F.col(f"n_y{i}") > 0), F.lit(f"y{i}")
-            ).otherwise(same_as)
-        rows.append(F.struct(
-            F.lit(f"y{k}").alias("candidate"),
-            F.when(F.col(f"n_y{k}") > 0, same_as).alias("same_as"),
-        ))
-    return per_cat.select("catalogue_id", F.inline(F.array(*rows))) \
-        .where(F.col("same_as").isNotNull())
 
 
 def series_coverage(training_series: DataFrame) -> DataFrame:

@@ -203,3 +203,20 @@ def test_points_of_unknown_studies_stay_unmatched(spark):
 
 def test_sql_division_is_fractional(spark):
     assert spark.sql("SELECT 1/2 AS v").first()["v"] == 0.5
+
+
+def test_duplicate_and_empty_candidates(spark):
+    from curvematch.operators.validation import duplicate_candidates, empty_candidates
+
+    nan = float("nan")
+    xs = [0.0, 1.0, 2.0]
+    cat = b.catalogue(spark, CAT, xs, {
+        2: [1.0, None, 3.0], 10: [1.0, nan, 3.0],      # equal: NULL and NaN both missing
+        3: [5.0, 6.0, 7.0], 5: [5.0, 6.0, 7.0], 7: [5.0, 6.0, 7.0],
+        4: [5.0, 6.0, 7.5],                             # differs in one cell
+        6: [None, nan, None], 8: [None, None, None],    # no usable value: never reported as copies
+    }, fill=lambda k, x: 1000.0 * k + x)
+    got = {r["candidate"]: r["same_as"] for r in duplicate_candidates(cat).collect()}
+    assert got == {"y10": "y2", "y5": "y3", "y7": "y3"}
+    empty = {r["candidate"]: r["n_rows"] for r in empty_candidates(cat).collect()}
+    assert empty == {"y6": 3, "y8": 3}
