@@ -56,21 +56,29 @@ class FitInputs:
     catalogue: DataFrame
     study_ids: DataFrame
     catalogue_rows: int | None = None
+    links_rows: int | None = None
 
 
 def prepare_inputs(studies: DataFrame, training_series: DataFrame,
                    ideal_curves: DataFrame) -> FitInputs:
-    """Validate the study tables and keep what a fit may use."""
-    validation = training_validation(studies, training_series, ideal_curves)
-    accepted = validation.where("accepted").select("study_id")
-    training = training_table(training_series).usable_rows(accepted)
-    cats_ok = catalogue_validation(ideal_curves).where("accepted").select("catalogue_id")
-    catalogue = catalogue_table(ideal_curves).usable_rows(cats_ok)
-    links = lookup_join(studies.select("study_id", "catalogue_id"), accepted, "study_id", "left_semi")
-    present = training_series.select("study_id").distinct()
-    study_ids = lookup_join(present, studies.select("study_id", "catalogue_id"), "study_id", "left")
+    """Validate the study tables and keep what a fit may use.
+
+    The per-catalogue and per-study checks (one row per owner) are
+    checkpointed once and then serve every branch that filters by them.
+    """
+    cat_checks = materialize(catalogue_validation(ideal_curves))
+    study_checks = materialize(
+        training_validation(studies, training_series, ideal_curves, cat_checks.df))
+    accepted = study_checks.df.where("accepted").select("study_id")
+    training = training_table(training_series).usable_rows(accepted, study_checks.rows)
+    cats_ok = cat_checks.df.where("accepted").select("catalogue_id")
+    catalogue = catalogue_table(ideal_curves).usable_rows(cats_ok, cat_checks.rows)
+    links = materialize(lookup_join(studies.select("study_id", "catalogue_id"), accepted, "study_id",
+                                    "left_semi", lookup_rows=study_checks.rows))
+    study_ids = study_checks.df.select("study_id")
+    study_ids = lookup_join(study_ids, studies.select("study_id", "catalogue_id"), "study_id", "left")
     saved = materialize(catalogue)
-    return FitInputs(training, links, saved.df, study_ids, saved.rows)
+    return FitInputs(training, links.df, saved.df, study_ids, saved.rows, links.rows)
 
 
 def _aligned(inputs: FitInputs) -> DataFrame:
@@ -81,22 +89,32 @@ def _aligned(inputs: FitInputs) -> DataFrame:
     catalogue = inputs.catalogue.select(
         "catalogue_id", "x", *[F.col(c).alias(f"_c{k}") for k, c in enumerate(CANDIDATES, 1)]
     )
-    linked = lookup_join(training, inputs.links, "study_id")
+    linked = lookup_join(training, inputs.links, "study_id", lookup_rows=inputs.links_rows)
     return lookup_join(linked, catalogue, ["catalogue_id", "x"], lookup_rows=inputs.catalogue_rows)
 
 
 def _scored() -> Column:
-    """Array of the scored candidates of one series (only pairs with overlap)."""
-    cells = [
-        F.struct(
-            F.col(f"sse_{k}").alias("sse"),
-            F.lit(k).alias("cand_no"),
-            F.col(f"dev_{k}").alias("max_dev"),
-            F.col(f"n_{k}").alias("n_overlap"),
-        )
+    """Array of the scored candidates of one series (only pairs with overlap).
+
+    Written as one SQL expression: it is parsed once instead of being
+    assembled from hundreds of column objects.
+    """
+    cells = ", ".join(
+        f"named_struct('sse', sse_{k}, 'cand_no', {k}, 'max_dev', dev_{k}, 'n_overlap', n_{k})"
         for k in range(1, len(CANDIDATES) + 1)
-    ]
-    return F.filter(F.array(*cells), lambda s: s["n_overlap"] > 0)
+    )
+    return F.expr(f"filter(array({cells}), s -> s.n_overlap > 0)")
+
+
+def _pair_aggregates() -> list[Column]:
+    """SSE, largest absolute residual and overlap of the series value ``_y`` against every candidate."""
+    aggs = []
+    for k in range(1, len(CANDIDATES) + 1):
+        r = f"(_y - _c{k})"
+        aggs.append(F.expr(f"sum({r} * {r}) AS sse_{k}"))
+        aggs.append(F.expr(f"max(abs({r})) AS dev_{k}"))
+        aggs.append(F.expr(f"count({r}) AS n_{k}"))
+    return aggs
 
 
 def score_series(inputs: FitInputs) -> DataFrame:
@@ -116,15 +134,7 @@ def score_series(inputs: FitInputs) -> DataFrame:
         ])),
         *[f"_c{k}" for k in range(1, len(CANDIDATES) + 1)],
     ).where(F.col("_y").isNotNull())
-    aggs = []
-    for k in range(1, len(CANDIDATES) + 1):
-        r = F.col("_y") - F.col(f"_c{k}")
-        aggs += [
-            F.sum(r * r).alias(f"sse_{k}"),
-            F.max(F.abs(r)).alias(f"dev_{k}"),
-            F.count(r).alias(f"n_{k}"),
-        ]
-    sums = stacked.groupBy("study_id", "catalogue_id", "series_no").agg(*aggs)
+    sums = stacked.groupBy("study_id", "catalogue_id", "series_no").agg(*_pair_aggregates())
     return sums.select(
         "study_id", "catalogue_id", curve_name(F.col("series_no")).alias("series"),
         "series_no", _scored().alias("scored"),

@@ -56,13 +56,15 @@ class CurveTable:
             F.count_if(~missing_x & (F.col("n_versions") > 1)).alias("n_conflicts"),
         )
 
-    def usable_rows(self, accepted_owners: DataFrame) -> DataFrame:
+    def usable_rows(self, accepted_owners: DataFrame, owners_bound: int | None = None) -> DataFrame:
         """Distinct rows of accepted owners with a usable x; NaN cells become NULL.
 
         After rejection of conflicting owners, (owner, x) is unique here.
+        ``owners_bound`` is a known upper bound on the accepted owners' rows.
         """
         rows = self.distinct_rows.where(~is_missing("x"))
-        rows = lookup_join(rows, accepted_owners.select(self.owner), self.owner, "left_semi")
+        rows = lookup_join(rows, accepted_owners.select(self.owner), self.owner, "left_semi",
+                           lookup_rows=owners_bound)
         return rows.select(self.owner, "x", *[nan_to_null(c).alias(c) for c in self.values])
 
 
@@ -89,11 +91,16 @@ def accepted_catalogues(ideal_curves: DataFrame) -> DataFrame:
 
 
 def training_validation(studies: DataFrame, training_series: DataFrame,
-                        ideal_curves: DataFrame) -> DataFrame:
-    """Per study in training_series: row checks, catalogue link check, acceptance."""
+                        ideal_curves: DataFrame, catalogue_checks: DataFrame | None = None) -> DataFrame:
+    """Per study in training_series: row checks, catalogue link check, acceptance.
+
+    ``catalogue_checks`` may pass an already computed :func:`catalogue_validation`.
+    """
     checks = training_table(training_series).checks
     links = studies.select("study_id", "catalogue_id")
-    ok_links = links.join(accepted_catalogues(ideal_curves), "catalogue_id", "left_semi") \
+    cats = catalogue_validation(ideal_curves) if catalogue_checks is None else catalogue_checks
+    ok_cats = cats.where("accepted").select("catalogue_id")
+    ok_links = links.join(ok_cats, "catalogue_id", "left_semi") \
         .select("study_id", F.lit(True).alias("catalogue_ok"))
     out = lookup_join(checks, ok_links, "study_id", "left")
     catalogue_ok = F.coalesce(F.col("catalogue_ok"), F.lit(False))
