@@ -11,6 +11,7 @@ replaces its own output instead of duplicating it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from curvematch.sources.uploads import parse_uploads
@@ -21,13 +22,27 @@ def upload_stream(spark: SparkSession, landing: str, schema, files_per_batch: in
         .parquet(landing)
 
 
+# Largest number of upload ids of one micro-batch pushed into the line scan as
+# an IN filter (Parquet row groups outside the ids are skipped); larger
+# batches use a semi-join instead.
+MAX_PUSHED_IDS = 10_000
+
+
+def lines_of(batch: DataFrame, upload_lines: DataFrame) -> DataFrame:
+    """The lines of a batch's uploads, read only where the batch's ids can occur."""
+    ids = batch.select("upload_id").distinct().limit(MAX_PUSHED_IDS + 1).collect()
+    if len(ids) <= MAX_PUSHED_IDS:
+        return upload_lines.where(F.col("upload_id").isin([r[0] for r in ids]))
+    return upload_lines.join(batch.select("upload_id"), "upload_id", "left_semi")
+
+
 def start_upload_ingest(uploads: DataFrame, upload_lines: DataFrame, output: str,
                         checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Parse each arriving batch of uploads into ``output/cells`` and ``output/rejections``."""
     out = output.rstrip("/")
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        lines = upload_lines.join(batch.select("upload_id"), "upload_id", "left_semi")
+        lines = lines_of(batch, upload_lines)
         parsed = parse_uploads(batch, lines)
         parsed.cells().write.mode("overwrite").parquet(f"{out}/cells/batch={batch_id}")
         parsed.rejections().write.mode("overwrite").parquet(f"{out}/rejections/batch={batch_id}")

@@ -28,7 +28,7 @@ def data_root() -> str:
 def spark() -> SparkSession:
     scratch = tempfile.mkdtemp(prefix="curvematch-tests-")
     session = build_session(
-        "local[4]", app_name="curvematch-tests", shuffle_partitions=4,
+        "local[8]", app_name="curvematch-tests", shuffle_partitions=4,
         extra={
             "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
             "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),

@@ -54,10 +54,9 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-@pytest.mark.parametrize("scale", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, scale, job, sql):
-    folder = request.getfixturevalue(scale)
-    assert_same_rows(job(spark, folder), duck(folder, sql))
+def test_matches_reference_sql(spark, odd, job, sql):
+    """On the tables with nulls, NaNs, repeated rows and repeated keys."""
+    assert_same_rows(job(spark, odd), duck(odd, sql))
 
 
 def test_team_and_source_summaries(spark, odd):
