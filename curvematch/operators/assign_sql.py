@@ -1,6 +1,6 @@
-"""Reference SQL (DuckDB dialect) for the labelling queries, used to check the Spark plans.
+"""Plain SQL (DuckDB dialect) for the labelling queries, used to check the Spark plans.
 
-Built on the fit's reference CTEs: the chosen candidate of every series is
+Built on the fit's plain-SQL CTEs: the chosen candidate of every series is
 joined to its catalogue cells and to the points at exactly equal x, then the
 qualifying series are ranked per delivery by (delta, series).
 """

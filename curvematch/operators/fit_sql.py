@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the fit queries, used to check the Spark plans.
+"""Plain SQL (DuckDB dialect) for the fit queries, used to check the Spark plans.
 
 Each constant is a complete query over views named after the tables
 (``studies``, ``ideal_curves``, ``training_series``, ``test_points``).  The

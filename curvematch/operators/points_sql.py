@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the point-level queries and plain reports."""
+"""Plain SQL (DuckDB dialect) for the point-level queries and plain reports."""
 
 from curvematch.operators.fit_sql import FIT_INPUTS_CTES
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the validation and reshaping queries."""
+"""Plain SQL (DuckDB dialect) for the validation and reshaping queries."""
 
 CATALOGUE_VALIDATION_SQL = """
 WITH d AS (SELECT catalogue_id, x, COLUMNS('^y[0-9]+$'), count(*) AS n FROM ideal_curves GROUP BY ALL),

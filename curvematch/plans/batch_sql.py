@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the stored tables the batch jobs write."""
+"""Plain SQL (DuckDB dialect) for the stored tables the batch jobs write."""
 
 from curvematch.operators.assign_sql import BAND_CTES
 

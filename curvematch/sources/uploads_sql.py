@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the CSV upload queries, used to check the Spark plans.
+"""Plain SQL (DuckDB dialect) for the CSV upload queries, used to check the Spark plans.
 
 Views ``uploads`` and ``upload_lines`` hold the raw files.  The parse is
 spelled out with list functions: split, strip quotes, bind by header name.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the final state of the streaming point jobs."""
+"""Plain SQL (DuckDB dialect) for the final state of the streaming point jobs."""
 
 from curvematch.operators.assign_sql import BAND_CTES
 

@@ -1,4 +1,4 @@
-"""Every query with a reference SQL statement matches it on the sample tables."""
+"""Every query with a plain SQL statement matches it on the sample tables."""
 
 from __future__ import annotations
 
@@ -54,7 +54,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, odd, job, sql):
+def test_matches_plain_sql(spark, odd, job, sql):
     """On the tables with nulls, NaNs, repeated rows and repeated keys."""
     assert_same_rows(job(spark, odd), duck(odd, sql))
 

@@ -1,4 +1,4 @@
-"""CSV upload queries match their reference SQL."""
+"""CSV upload queries match their plain SQL."""
 
 from __future__ import annotations
 
@@ -20,5 +20,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, odd, job, sql):
+def test_matches_plain_sql(spark, odd, job, sql):
     assert_same_rows(job(spark, odd), duck(odd, sql))
