@@ -188,10 +188,13 @@ def csv_submission_run(spark: SparkSession, input_folder: str, output_root: str,
     run = prepare_submissions(tables.uploads, tables.upload_lines)
     store.write_plain("upload_rejections", run.parsed.rejections())
     store.write_plain("submission_quarantine", run.quarantine.where(F.col("status") != "ok"))
-    store.write_plain("submission_training", run.inputs.training.withColumnRenamed("study_id", "submission_id"))
-    store.write_plain("submission_catalogue", run.inputs.catalogue.withColumnRenamed("catalogue_id", "submission_id"))
-    store.write_plain("submission_model", run.model())
-    store.write_plain("submission_results", run.results(factor))
-    results = store.read_plain("submission_results")
+    store.write_plain("submission_training",
+                      run.inputs.training.withColumnRenamed("study_id", "submission_id"), "submission_id")
+    store.write_plain("submission_catalogue",
+                      run.inputs.catalogue.withColumnRenamed("catalogue_id", "submission_id"), "submission_id")
+    store.write_plain("submission_model", run.model(), "submission_id")
+    store.write_plain("submission_results", run.results(factor), "submission_id")
+    results = store.read_plain("submission_results").select(
+        F.col("submission_id").cast("bigint").alias("submission_id"), "line_no", "x", "y", "delta_y", "ideal_func_no")
     store.write_plain("submission_summary", submission_summary(results))
     return results

@@ -16,7 +16,7 @@ from curvematch.functions.columns import SQRT2
 from curvematch.operators import assign, points, reports, validation
 from curvematch.operators.fit import aligned_residuals as _aligned_residuals
 from curvematch.operators.fit import chosen_residuals
-from curvematch.operators.joins import Materialized
+from curvematch.operators.joins import Materialized, materialize
 from curvematch.plans import batch
 from curvematch.plans.pipeline import ASSIGNMENT_COLUMNS, StudyRun
 from curvematch.plans.upsert import PointResults
@@ -61,13 +61,26 @@ def training_to_long(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- validation ------------------------------------------------------------------
 
+def _quarantine_store(spark: SparkSession) -> TableStore:
+    return TableStore(spark, fresh_dir(spark, "quarantine"))
+
+
 def catalogue_validation(spark: SparkSession, folder: str) -> DataFrame:
-    return validation.catalogue_validation(load_tables(spark, folder).ideal_curves)
+    """Per-catalogue checks; rows of rejected catalogues go to ``rejected_catalogue_rows``."""
+    ideal = load_tables(spark, folder).ideal_curves
+    checks = materialize(validation.catalogue_validation(ideal)).df
+    _quarantine_store(spark).write_plain(
+        "rejected_catalogue_rows", validation.rejected_rows(ideal, checks, "catalogue_id"))
+    return checks
 
 
 def training_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-study checks; rows of rejected studies go to ``rejected_training_rows``."""
     t = load_tables(spark, folder)
-    return validation.training_validation(t.studies, t.training_series, t.ideal_curves)
+    checks = materialize(validation.training_validation(t.studies, t.training_series, t.ideal_curves)).df
+    _quarantine_store(spark).write_plain(
+        "rejected_training_rows", validation.rejected_rows(t.training_series, checks, "study_id"))
+    return checks
 
 
 def duplicate_candidates(spark: SparkSession, folder: str) -> DataFrame:
@@ -189,8 +202,6 @@ def nearest_curve(spark: SparkSession, folder: str) -> DataFrame:
     accepted = validation.accepted_catalogues(t.ideal_curves)
     model = assign.stand_in_model(t.studies, accepted)
     cat = validation.catalogue_table(t.ideal_curves).usable_rows(accepted)
-    from curvematch.operators.joins import materialize
-
     catalogue = materialize(cat)
     return assign.label_points(t.test_points, model, catalogue).select(*ASSIGNMENT_COLUMNS)
 
@@ -233,11 +244,14 @@ def dedupe_points(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def point_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Points that can never be labelled, with a reason; written to ``point_quarantine`` and read back."""
     run = _run(spark, folder)
     t = run.tables
     status = points.study_status(t.studies, validation.catalogue_validation(t.ideal_curves),
                                  run.fitted_studies())
-    return points.point_quarantine(t.test_points, status)
+    store = _quarantine_store(spark)
+    store.write_plain("point_quarantine", points.point_quarantine(t.test_points, status))
+    return store.read_plain("point_quarantine")
 
 
 def relabelled_points(spark: SparkSession, folder: str) -> DataFrame:
@@ -309,7 +323,10 @@ def _parsed(spark: SparkSession, folder: str):
 
 
 def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
-    return _parsed(spark, folder).cells()
+    """Typed cells of accepted uploads; rejected uploads are written to ``upload_rejections`` with a reason."""
+    parsed = _parsed(spark, folder).settle()
+    _quarantine_store(spark).write_plain("upload_rejections", parsed.rejections())
+    return parsed.cells()
 
 
 def validate_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -317,7 +334,10 @@ def validate_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def submission_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    return _submission_quarantine(_parsed(spark, folder))
+    """Status per submission; the ones that cannot be fitted go to ``submission_quarantine``."""
+    status = materialize(_submission_quarantine(_parsed(spark, folder).settle())).df
+    _quarantine_store(spark).write_plain("submission_quarantine", status.where(F.col("status") != "ok"))
+    return status
 
 
 def submission_shapes(spark: SparkSession, folder: str) -> DataFrame:

@@ -132,11 +132,14 @@ class TableStore:
             if self.location(name) is not None:
                 self.read(name).createOrReplaceTempView(name)
 
-    def write_plain(self, name: str, df: DataFrame) -> str:
+    def write_plain(self, name: str, df: DataFrame, partition_by: str | None = None) -> str:
         """Write a table without a fixed schema (quarantine, summaries) as a new version."""
         version = f"v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/{name}/{version}"
-        df.write.mode("errorifexists").parquet(path)
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(path)
         return path
 
     def read_plain(self, name: str) -> DataFrame:
