@@ -74,7 +74,8 @@ def prepare_inputs(studies: DataFrame, training_series: DataFrame,
     cats_ok = cat_checks.df.where("accepted").select("catalogue_id")
     catalogue = catalogue_table(ideal_curves).usable_rows(cats_ok, cat_checks.rows)
     links = materialize(lookup_join(studies.select("study_id", "catalogue_id"), accepted, "study_id",
-                                    "left_semi", lookup_rows=study_checks.rows))
+                                    "left_semi", lookup_rows=study_checks.rows),
+                        rows_bound=study_checks.rows)
     study_ids = study_checks.df.select("study_id")
     study_ids = lookup_join(study_ids, studies.select("study_id", "catalogue_id"), "study_id", "left")
     saved = materialize(catalogue)
@@ -229,7 +230,8 @@ class Fit:
     def model(self, factor: float = SQRT2) -> Materialized:
         """:meth:`model_wide`, checkpointed once per factor with its row count."""
         if factor not in self._models:
-            self._models[factor] = materialize(self._model_wide(factor))
+            bound = self.inputs.links_rows
+            self._models[factor] = materialize(self._model_wide(factor), rows_bound=bound)
         return self._models[factor]
 
     def _model_wide(self, factor: float) -> DataFrame:

@@ -28,19 +28,21 @@ class Materialized:
         self.rows = rows
 
 
-def materialize(df: DataFrame) -> Materialized:
+def materialize(df: DataFrame, rows_bound: int | None = None) -> Materialized:
     """Cut lineage with a reliable checkpoint in the shared checkpoint folder.
 
     Used for small derived tables (models, validated catalogues) that several
     later stages read, so they are computed once and survive executor loss.
     The row count of the checkpointed data is read back at once; it is what
-    later broadcast decisions check.
+    later broadcast decisions check.  When the caller already knows an upper
+    bound on the rows (a filter of a counted table), that bound is used
+    instead of counting again.
     """
     from curvematch.session import checkpoint_root
 
     checkpoint_root(df.sparkSession)
     saved = df.checkpoint(eager=True)
-    return Materialized(saved, saved.count())
+    return Materialized(saved, rows_bound if rows_bound is not None else saved.count())
 
 
 def broadcast_bound(df: DataFrame) -> int:
