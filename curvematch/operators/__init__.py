@@ -1,0 +1 @@
+"""DataFrame operators: validation, least-squares fit, band labelling, point checks, reports."""
