@@ -29,8 +29,20 @@ from curvematch.sources.uploads import submission_quarantine as _submission_quar
 SWEEP_FACTORS = [1.0, SQRT2, 2.0, 3.0]
 
 
+# Opt-in reuse of one fitted run per (session, folder): reports over the same
+# unchanged tables then share the checkpointed model instead of refitting.
+# Off by default, since tables may change between calls.
+REUSE_FITS_CONF = "curvematch.reuseFits"
+_RUNS: dict[tuple[int, str], StudyRun] = {}
+
+
 def _run(spark: SparkSession, folder: str) -> StudyRun:
-    return StudyRun(load_tables(spark, folder))
+    if spark.conf.get(REUSE_FITS_CONF, "false") != "true":
+        return StudyRun(load_tables(spark, folder))
+    key = (id(spark), folder)
+    if key not in _RUNS:
+        _RUNS[key] = StudyRun(load_tables(spark, folder))
+    return _RUNS[key]
 
 
 # --- reshaping -----------------------------------------------------------------

@@ -34,6 +34,7 @@ def spark() -> SparkSession:
             "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
+            "curvematch.reuseFits": "true",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
