@@ -6,7 +6,6 @@ from curvematch.functions.columns import (
     is_finite,
     is_missing,
     nan_to_null,
-    null_safe_equal_rows,
     pick_value,
     round6,
     utc_day,
@@ -19,7 +18,6 @@ __all__ = [
     "is_finite",
     "is_missing",
     "nan_to_null",
-    "null_safe_equal_rows",
     "pick_value",
     "round6",
     "utc_day",

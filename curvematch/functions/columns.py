@@ -71,13 +71,6 @@ def utc_hour(ts: Column | str) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(_MICROS_PER_HOUR)))
 
 
-def null_safe_equal_rows(left: list[Column], right: list[Column]) -> Column:
-    """Row equality where NULL equals NULL (NaN already equals NaN in Spark)."""
-    cond = F.lit(True)
-    for a, b in zip(left, right):
-        cond = cond & a.eqNullSafe(b)
-    return cond
-
 
 def pick_value(values: Column, number: Column) -> Column:
     """Element ``number`` (1-based) of an array column; NULL when ``number`` is NULL."""

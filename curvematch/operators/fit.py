@@ -12,9 +12,10 @@ candidate number (y2 before y10).  Pairs with no shared x are never scored.
 
 Plan: the validated training rows join the validated catalogue rows on
 ``(catalogue_id, x)`` -- one row per (study, x) holding all series and all
-candidates side by side -- and a single ``groupBy(study_id)`` computes every
-pair's three aggregates at once, with map-side partial aggregation.  No row is
-multiplied by the number of pairs, and the residuals are never expanded as
+candidates side by side -- are stacked to one row per series, and a single
+``groupBy(study, series)`` computes all 50 candidates' three aggregates at
+once, with map-side partial aggregation.  No row is multiplied by the number
+of candidates, and the residuals are never expanded as
 ``sum(a^2) - 2 sum(ab) + sum(b^2)``, which would cancel catastrophically.
 Each series then carries one small array of scored candidates, from which the
 best, the top three and the runner-up are read with array functions.
@@ -23,7 +24,6 @@ best, the top three and the runner-up are read with array functions.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,9 +38,6 @@ from curvematch.operators.validation import (
 )
 from curvematch.sources.tables import CANDIDATES, SERIES
 
-SCORE_TYPE = "struct<sse:double,cand_no:int,max_dev:double,n_overlap:bigint>"
-
-
 @dataclass
 class FitInputs:
     """Validated, de-duplicated inputs of a fit.

@@ -9,7 +9,6 @@ since a one-row-per-key lookup side never needs splitting itself.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,7 +65,3 @@ def lookup_join(big: DataFrame, lookup: DataFrame, on, how: str = "inner",
         return big.join(F.broadcast(lookup), on, how)
     return big.join(lookup, on, how)
 
-
-def persist(df: DataFrame) -> DataFrame:
-    """Keep a reused intermediate on executors (memory, spilling to disk)."""
-    return df.persist(StorageLevel.MEMORY_AND_DISK)

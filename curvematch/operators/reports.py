@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 from curvematch.functions.columns import curve_name, utc_day
 from curvematch.operators.joins import lookup_join
 
-_MICROS_PER_HOUR = 3_600_000_000
-
 
 def match_summary(labelled: DataFrame) -> DataFrame:
     """total, matched and unmatched over all labelled rows."""

@@ -11,7 +11,6 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from curvematch.functions.columns import SQRT2
 from curvematch.operators.assign import label_points, with_bands
@@ -62,8 +61,3 @@ class StudyRun:
     def studies_with_points(self) -> DataFrame:
         return self.tables.test_points.select("study_id").distinct()
 
-
-def matched_counts(labelled: DataFrame) -> DataFrame:
-    return labelled.agg(
-        F.count(F.lit(1)).alias("total"), F.count("ideal_func_no").alias("matched")
-    )
