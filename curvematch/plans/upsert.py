@@ -1,32 +1,19 @@
 """Keeping one current labelled row per point: merge by point_id, latest delivery wins.
 
-The table ``point_results`` lives under ``root/point_results`` partitioned by
-a hash bucket of point_id.  Merging a batch of labelled deliveries:
-
-1. keep the latest delivery per point_id within the batch (top-1 window on a
-   key with a handful of rows each);
-2. find the buckets the batch touches (at most ``buckets`` values, so that
-   list is bounded) and read only those partitions of the stored table;
-3. union stored and new rows and keep, per point_id, the row with the greatest
-   received_at -- on a tie the stored row stays, so replaying a batch changes
-   nothing;
-4. write the merged buckets to a staging folder of this run, then overwrite
-   exactly those buckets of the table from it (dynamic partition overwrite),
-   since a plan must not overwrite the files it reads.  The staging folders
-   are this merge's own and are removed when it ends.
-
-Work per batch is proportional to the batch plus the buckets it touches,
-never the whole table, and every step is a Spark job.
+``point_results`` is a :class:`~curvematch.sources.bucketed.BucketedTable`
+keyed by point_id and ordered by received_at: a delivery with a later
+received_at replaces the stored row, an equal or earlier one changes nothing,
+exact repeats collapse, and merging the same input again changes nothing.
+Each merge reads and rewrites only the buckets its batch touches.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from curvematch.sources.bucketed import BucketedTable
+
 RESULT_COLUMNS = ["point_id", "received_at", "study_id", "x", "y", "delta_y", "ideal_func_no"]
 SCHEMA = T.StructType([
     T.StructField("point_id", T.LongType()),
@@ -36,102 +23,19 @@ SCHEMA = T.StructType([
     T.StructField("y", T.DoubleType()),
     T.StructField("delta_y", T.DoubleType()),
     T.StructField("ideal_func_no", T.StringType()),
-    T.StructField("bucket", T.IntegerType()),
 ])
 # Buckets of point_results; size them so one bucket is a comfortable task
 # (each merge rewrites whole buckets), e.g. table size / 512 MB.
 DEFAULT_BUCKETS = 64
 
 
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64("point_id"), F.lit(buckets)).cast("int")
-
-
-def latest_per_point(rows: DataFrame, prefer_col: str | None = None,
-                     group: tuple[str, ...] = ("point_id",)) -> DataFrame:
-    """One row per point_id with the greatest received_at (ties: ``prefer_col`` ascending).
-
-    ``group`` may add columns that are functions of point_id (its bucket), so
-    the window reuses a partitioning by those columns instead of reshuffling.
-    """
-    order = [F.col("received_at").desc()]
-    if prefer_col:
-        order.append(F.col(prefer_col).asc())
-    w = Window.partitionBy(*group).orderBy(*order)
-    return rows.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
-
-
-class PointResults:
-    """The merged per-point results table under ``root``."""
+class PointResults(BucketedTable):
+    """The merged per-point results table ``root/point_results``."""
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
-        self.spark = spark
-        self.path = f"{root.rstrip('/')}/point_results"
-        self.staging_root = f"{root.rstrip('/')}/point_results_staging"
-        self.buckets = buckets
-
-    def _exists(self) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        return p.getFileSystem(conf).exists(p)
-
-    def read(self) -> DataFrame:
-        if not self._exists():
-            return self.spark.createDataFrame([], SCHEMA).select(*RESULT_COLUMNS)
-        return self.spark.read.schema(SCHEMA).parquet(self.path).select(*RESULT_COLUMNS)
+        super().__init__(spark, f"{root.rstrip('/')}/point_results", SCHEMA, ["point_id"],
+                         buckets=buckets, order_col="received_at")
 
     def merge(self, labelled: DataFrame) -> None:
-        """Merge a batch of labelled deliveries (columns RESULT_COLUMNS).
-
-        The batch is reduced to its latest delivery per point and staged once,
-        bucketed like the table; the touched buckets are read off the staged
-        folder names, so the stored table is read only where the batch lands.
-        """
-        run = uuid.uuid4().hex
-        batch_dir = f"{self.staging_root}/{run}-batch"
-        merged_dir = f"{self.staging_root}/{run}-merged"
-        self._latest(labelled.select(*RESULT_COLUMNS).withColumn("bucket", _bucket(self.buckets))) \
-            .write.mode("errorifexists").partitionBy("bucket").parquet(batch_dir)
-        touched = self._buckets_in(batch_dir)
-        if touched:
-            batch = self.spark.read.schema(SCHEMA).parquet(batch_dir).withColumn("_new", F.lit(1))
-            if self._exists():
-                stored = self.spark.read.schema(SCHEMA).parquet(self.path) \
-                    .where(F.col("bucket").isin(touched)).withColumn("_new", F.lit(0))
-                merged = self._latest(stored.unionByName(batch), prefer_col="_new")
-                merged.drop("_new").write.mode("errorifexists").partitionBy("bucket").parquet(merged_dir)
-                source = merged_dir
-            else:
-                source = batch_dir
-            self.spark.read.schema(SCHEMA).parquet(source).select(*RESULT_COLUMNS, "bucket") \
-                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-                .partitionBy("bucket").parquet(self.path)
-        self._remove(batch_dir)
-        self._remove(merged_dir)
-
-    def _latest(self, rows: DataFrame, prefer_col: str | None = None) -> DataFrame:
-        """Latest delivery per point after one shuffle by bucket; each bucket lands in one task,
-        so every bucket folder receives one file per write."""
-        by_bucket = rows.repartition(self.buckets, "bucket")
-        return latest_per_point(by_bucket, prefer_col, group=("bucket", "point_id"))
-
-    def _buckets_in(self, folder: str) -> list[int]:
-        """Bucket numbers of the partition folders written under ``folder`` (at most ``buckets``)."""
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(folder)
-        fs = p.getFileSystem(conf)
-        if not fs.exists(p):
-            return []
-        names = [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
-        return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("bucket="))
-
-    def _remove(self, path: str) -> None:
-        """Delete a staging folder this object created in the same merge."""
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        fs = p.getFileSystem(conf)
-        if fs.exists(p):
-            fs.delete(p, True)
+        """Merge a batch of labelled deliveries (columns RESULT_COLUMNS)."""
+        super().merge(labelled.select(*RESULT_COLUMNS))

@@ -1,0 +1,107 @@
+"""Keyed Parquet tables that merge batches by rewriting only the buckets they touch.
+
+Rows live under ``path`` partitioned by ``bucket = pmod(xxhash64(keys), buckets)``.
+Merging a batch:
+
+1. reduce the batch to one row per key (the greatest ``order_col`` when
+   given) after one shuffle by bucket, and stage it once, bucketed like the
+   table -- each bucket lands in one task, so each bucket folder gets one file;
+2. read the touched buckets off the staged folder names (at most ``buckets``,
+   a bounded list) and read only those partitions of the stored table;
+3. keep one row per key: with ``order_col`` the greatest value wins and a tie
+   keeps the stored row, so replaying a batch changes nothing; without it the
+   batch's row replaces the stored one (for aggregates re-emitted whole);
+4. write the merged buckets to a second staging folder and overwrite exactly
+   those buckets of the table from it (dynamic partition overwrite), since a
+   plan must not overwrite the files it reads.  Both staging folders belong
+   to this merge and are removed when it ends.
+
+Work per batch is proportional to the batch plus the buckets it touches.
+Size ``buckets`` so one bucket is a comfortable task (table size / 512 MB).
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+class BucketedTable:
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: list[str],
+                 buckets: int = 64, order_col: str | None = None):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.staging_root = f"{self.path}_staging"
+        self.columns = schema.fieldNames()
+        self.schema = T.StructType([*schema.fields, T.StructField("bucket", T.IntegerType())])
+        self.keys = keys
+        self.buckets = buckets
+        self.order_col = order_col
+
+    # --- file system helpers (Hadoop API, so any shared store works) ---------------
+
+    def _fs(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
+
+    def _exists(self, path: str | None = None) -> bool:
+        fs, p = self._fs(path or self.path)
+        return fs.exists(p)
+
+    def _buckets_in(self, folder: str) -> list[int]:
+        fs, p = self._fs(folder)
+        if not fs.exists(p):
+            return []
+        names = [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+        return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("bucket="))
+
+    def _remove(self, path: str) -> None:
+        """Delete a staging folder this object created in the same merge."""
+        fs, p = self._fs(path)
+        if fs.exists(p):
+            fs.delete(p, True)
+
+    # --- reading and merging -------------------------------------------------------
+
+    def read(self) -> DataFrame:
+        if not self._exists():
+            return self.spark.createDataFrame([], self.schema).select(*self.columns)
+        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.columns)
+
+    def _one_per_key(self, rows: DataFrame, prefer_stored: bool) -> DataFrame:
+        """One row per key after one shuffle by bucket (the window reuses that partitioning)."""
+        order = []
+        if self.order_col:
+            order.append(F.col(self.order_col).desc())
+        order.append(F.col("_new").asc() if prefer_stored else F.col("_new").desc())
+        w = Window.partitionBy("bucket", *self.keys).orderBy(*order)
+        by_bucket = rows.repartition(self.buckets, "bucket")
+        return by_bucket.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
+
+    def merge(self, batch: DataFrame) -> None:
+        run = uuid.uuid4().hex
+        batch_dir = f"{self.staging_root}/{run}-batch"
+        merged_dir = f"{self.staging_root}/{run}-merged"
+        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
+        staged = batch.select(*self.columns).withColumn("bucket", bucket).withColumn("_new", F.lit(1))
+        self._one_per_key(staged, prefer_stored=True).drop("_new") \
+            .write.mode("errorifexists").partitionBy("bucket").parquet(batch_dir)
+        touched = self._buckets_in(batch_dir)
+        if touched:
+            new = self.spark.read.schema(self.schema).parquet(batch_dir).withColumn("_new", F.lit(1))
+            source = batch_dir
+            if self._exists():
+                stored = self.spark.read.schema(self.schema).parquet(self.path) \
+                    .where(F.col("bucket").isin(touched)).withColumn("_new", F.lit(0))
+                merged = self._one_per_key(stored.unionByName(new), prefer_stored=self.order_col is not None)
+                merged.drop("_new").write.mode("errorifexists").partitionBy("bucket").parquet(merged_dir)
+                source = merged_dir
+            self.spark.read.schema(self.schema).parquet(source).select(*self.columns, "bucket") \
+                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+                .partitionBy("bucket").parquet(self.path)
+        self._remove(batch_dir)
+        self._remove(merged_dir)

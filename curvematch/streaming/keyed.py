@@ -1,55 +1,19 @@
-"""A small keyed table that streaming aggregates upsert into.
+"""The keyed table streaming aggregates upsert into.
 
-Rows of a batch replace stored rows with the same key.  Each merge writes a
-new complete version (Spark marks it with ``_SUCCESS`` at commit) and readers
-take the newest complete one, so a merge interrupted mid-write leaves the
-previous version in force and can simply be replayed.  Meant for aggregate
-outputs (one row per key, e.g. per study and hour), not for raw rows.
+Each micro-batch of an ``update``-mode aggregate carries the new totals of
+the keys it changed; they replace the stored rows of those keys.  Storage is
+a :class:`~curvematch.sources.bucketed.BucketedTable`, so a batch rewrites
+only the buckets its keys fall in, and a replayed batch writes the same
+totals again.
 """
 
 from __future__ import annotations
 
-import time
-import uuid
+from pyspark.sql import SparkSession
 
-from pyspark.sql import DataFrame, SparkSession
+from curvematch.sources.bucketed import BucketedTable
 
 
-class KeyedTable:
-    def __init__(self, spark: SparkSession, path: str, keys: list[str], schema):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.keys = keys
-        self.schema = schema
-
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        base = jvm.org.apache.hadoop.fs.Path(self.path)
-        return jvm, base.getFileSystem(conf), base
-
-    def current(self) -> str | None:
-        jvm, fs, base = self._fs()
-        if not fs.exists(base):
-            return None
-        done = sorted(
-            s.getPath().getName() for s in fs.listStatus(base)
-            if s.isDirectory() and s.getPath().getName().startswith("v-")
-            and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))
-        )
-        return f"{self.path}/{done[-1]}" if done else None
-
-    def read(self) -> DataFrame:
-        cur = self.current()
-        if cur is None:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(cur)
-
-    def merge(self, batch: DataFrame) -> None:
-        names = self.schema.fieldNames()
-        updates = batch.select(*names)
-        stored = self.read()
-        kept = stored.join(updates.select(*self.keys), self.keys, "left_anti")
-        merged = kept.unionByName(updates)
-        version = f"v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        merged.write.mode("errorifexists").parquet(f"{self.path}/{version}")
+class KeyedTable(BucketedTable):
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], schema, buckets: int = 16):
+        super().__init__(spark, path, schema, keys, buckets=buckets, order_col=None)

@@ -78,3 +78,16 @@ def test_merge_keeps_latest_delivery_in_any_batch_order(spark):
         finals.append(sorted(tuple(r) for r in table.read().collect()))
     assert finals[0] == finals[1] == finals[2]
     assert {r[0]: r[6] for r in finals[0]} == {1: "y2", 2: None}
+
+
+def test_keyed_table_batch_rows_replace_stored_ones(spark):
+    from curvematch.streaming.keyed import KeyedTable
+
+    schema = "study_id bigint, window_start timestamp, n_points bigint, matched bigint"
+    table = KeyedTable(spark, tempfile.mkdtemp(prefix="keyed-") + "/counts", ["study_id", "window_start"],
+                       spark.createDataFrame([], schema).schema, buckets=3)
+    table.merge(spark.createDataFrame([(1, T0, 2, 1), (2, T0, 5, 5)], schema))
+    table.merge(spark.createDataFrame([(1, T0, 4, 2)], schema))
+    table.merge(spark.createDataFrame([(1, T0, 4, 2)], schema))
+    rows = sorted((r["study_id"], r["n_points"], r["matched"]) for r in table.read().collect())
+    assert rows == [(1, 4, 2), (2, 5, 5)]
