@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import datetime
-import math
 import os
 import tempfile
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
@@ -68,31 +68,35 @@ def duck(folder: str, sql: str) -> pd.DataFrame:
     return con.execute(sql).df()
 
 
-def _norm(value):
-    if value is None or value is pd.NA or value is pd.NaT:
-        return None
-    if isinstance(value, datetime.date) and not isinstance(value, datetime.datetime):
-        return pd.Timestamp(value)
-    if isinstance(value, float):
-        if math.isnan(value):
-            return None
-        return value
-    if isinstance(value, pd.Timestamp):
-        return value.tz_localize(None) if value.tzinfo else value
-    if hasattr(value, "item"):
-        return _norm(value.item())
-    return value
-
-
-def _rows(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
-    rows = []
-    for rec in df[columns].itertuples(index=False, name=None):
-        rows.append(tuple(_norm(v) for v in rec))
-    return rows
-
-
-def _key(row):
-    return tuple((0, "") if v is None else (1, repr(round(v, 6)) if isinstance(v, float) else str(v)) for v in row)
+def _normalise(df: pd.DataFrame) -> pd.DataFrame:
+    """Comparable columns: missing as NaN/None, timestamps naive UTC, dates as timestamps."""
+    out = pd.DataFrame(index=range(len(df)))
+    for c in df.columns:
+        col = df[c].reset_index(drop=True)
+        if pd.api.types.is_datetime64_any_dtype(col):
+            col = pd.to_datetime(col, utc=True).dt.tz_localize(None)
+        elif col.dtype == object and col.map(lambda v: isinstance(v, datetime.date)).any():
+            col = pd.to_datetime(col, utc=True).dt.tz_localize(None)
+        elif pd.api.types.is_bool_dtype(col) or str(col.dtype) == "boolean":
+            col = col.astype(object).where(col.notna(), None)
+        elif pd.api.types.is_numeric_dtype(col):
+            col = col.astype("float64")
+        else:
+            col = col.astype(object).where(col.notna(), None)
+        out[c] = col
+    return out
+
+
+def _sorted(df: pd.DataFrame) -> pd.DataFrame:
+    keys = []
+    for c in df.columns:
+        col = df[c]
+        if col.dtype == "float64":
+            keys.append(col.round(6).fillna(float("inf")))
+        else:
+            keys.append(col.astype(str))
+    order = pd.DataFrame({i: k for i, k in enumerate(keys)}).sort_values(list(range(len(keys)))).index
+    return df.loc[order].reset_index(drop=True)
 
 
 def assert_same_rows(actual, expected: pd.DataFrame, rel: float = 1e-9, abs_tol: float = 1e-9) -> None:
@@ -100,17 +104,16 @@ def assert_same_rows(actual, expected: pd.DataFrame, rel: float = 1e-9, abs_tol:
     columns = list(expected.columns)
     got = actual.toPandas() if hasattr(actual, "toPandas") else actual
     assert list(got.columns) == columns, (list(got.columns), columns)
-    a = sorted(_rows(got, columns), key=_key)
-    b = sorted(_rows(expected, columns), key=_key)
-    assert len(a) == len(b), f"row count {len(a)} != {len(b)}"
-    bad = []
-    for ra, rb in zip(a, b):
-        for va, vb in zip(ra, rb):
-            if isinstance(va, float) and isinstance(vb, float):
-                if not math.isclose(va, vb, rel_tol=rel, abs_tol=abs_tol):
-                    bad.append((ra, rb))
-                    break
-            elif _norm(va) != _norm(vb):
-                bad.append((ra, rb))
-                break
-    assert not bad, f"{len(bad)} differing rows, first: {bad[:3]}"
+    assert len(got) == len(expected), f"row count {len(got)} != {len(expected)}"
+    a, b = _sorted(_normalise(got)), _sorted(_normalise(expected))
+    bad = np.zeros(len(a), dtype=bool)
+    for c in columns:
+        x, y = a[c], b[c]
+        if x.dtype == "float64" or y.dtype == "float64":
+            xv, yv = x.astype("float64").to_numpy(), y.astype("float64").to_numpy()
+            both_missing = np.isnan(xv) & np.isnan(yv)
+            close = np.isclose(xv, yv, rtol=rel, atol=abs_tol) | both_missing | (xv == yv)
+            bad |= ~close
+        else:
+            bad |= ~((x == y) | (x.isna() & y.isna())).to_numpy()
+    assert not bad.any(), f"{int(bad.sum())} differing rows, first: {a[bad].head(3).to_dict('records')} vs {b[bad].head(3).to_dict('records')}"
