@@ -70,13 +70,12 @@ def prepare_inputs(studies: DataFrame, training_series: DataFrame,
     training = training_table(training_series).usable_rows(accepted, study_checks.rows)
     cats_ok = cat_checks.df.where("accepted").select("catalogue_id")
     catalogue = catalogue_table(ideal_curves).usable_rows(cats_ok, cat_checks.rows)
-    links = materialize(lookup_join(studies.select("study_id", "catalogue_id"), accepted, "study_id",
-                                    "left_semi", lookup_rows=study_checks.rows),
-                        rows_bound=study_checks.rows)
+    links = lookup_join(studies.select("study_id", "catalogue_id"), accepted, "study_id",
+                        "left_semi", lookup_rows=study_checks.rows)
     study_ids = study_checks.df.select("study_id")
     study_ids = lookup_join(study_ids, studies.select("study_id", "catalogue_id"), "study_id", "left")
     saved = materialize(catalogue)
-    return FitInputs(training, links.df, saved.df, study_ids, saved.rows, links.rows)
+    return FitInputs(training, links, saved.df, study_ids, saved.rows, study_checks.rows)
 
 
 def _aligned(inputs: FitInputs) -> DataFrame:
