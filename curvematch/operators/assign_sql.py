@@ -184,3 +184,17 @@ JOIN (SELECT DISTINCT point_id, received_at, ideal_func_no FROM labels) l
   ON l.point_id = t.point_id AND l.received_at = t.received_at
 GROUP BY 1
 """
+
+OUTLIER_SHARE_BY_STUDY_SQL = "WITH " + BAND_CTES + """,
+per_delivery AS (
+  SELECT point_id, received_at, true AS on_grid, bool_or(delta <= tolerance AND isfinite(delta)) AS hit
+  FROM dev GROUP BY point_id, received_at)
+SELECT p.study_id, CAST(count(*) AS BIGINT) AS n_points,
+       CAST(count(*) FILTER (WHERE d.on_grid) AS BIGINT) AS n_on_grid,
+       CAST(count(*) FILTER (WHERE d.on_grid AND NOT d.hit) AS BIGINT) AS n_outside,
+       CASE WHEN count(*) FILTER (WHERE d.on_grid) > 0
+            THEN count(*) FILTER (WHERE d.on_grid AND NOT d.hit) / count(*) FILTER (WHERE d.on_grid) END
+         AS outlier_share
+FROM test_points p LEFT JOIN per_delivery d ON d.point_id = p.point_id AND d.received_at = p.received_at
+GROUP BY p.study_id
+"""

@@ -238,3 +238,30 @@ def source_match_summary(labelled: DataFrame) -> DataFrame:
         F.count("ideal_func_no").alias("matched"),
     )
     return out.withColumn("match_rate", F.col("matched") / F.col("n_points"))
+
+
+def outlier_share_by_study(banded: DataFrame) -> DataFrame:
+    """Per study with points: rows, rows on the grid of a chosen curve, and the share of those outside every band.
+
+    A row is on the grid when its x and y are finite and at least one chosen
+    curve of its study is tabulated at exactly its x; it is an outlier when no
+    such curve's band holds it.  Off-grid readings and unusable values are
+    therefore kept apart from gross outliers.
+    """
+    from curvematch.operators.assign import _qualifies
+    from curvematch.sources.tables import SERIES
+
+    n = len(SERIES)
+    on_grid = F.lit(False)
+    hit = F.lit(False)
+    for j in range(1, n + 1):
+        on_grid = on_grid | F.col(f"_yhat_{j}").isNotNull()
+        hit = hit | F.coalesce(_qualifies(j), F.lit(False))
+    grouped = banded.groupBy("study_id").agg(
+        F.count(F.lit(1)).alias("n_points"),
+        F.count_if(on_grid).alias("n_on_grid"),
+        F.count_if(on_grid & ~hit).alias("n_outside"),
+    )
+    return grouped.withColumn(
+        "outlier_share", F.when(F.col("n_on_grid") > 0, F.col("n_outside") / F.col("n_on_grid"))
+    )

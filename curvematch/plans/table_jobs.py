@@ -327,6 +327,11 @@ def source_match_summary(spark: SparkSession, folder: str) -> DataFrame:
     return reports.source_match_summary(_run(spark, folder).labelled())
 
 
+def outlier_share_by_study(spark: SparkSession, folder: str) -> DataFrame:
+    """Per study, the share of on-grid points that fall outside every chosen band."""
+    return reports.outlier_share_by_study(_run(spark, folder).banded())
+
+
 # --- CSV uploads -----------------------------------------------------------------
 
 def _parsed(spark: SparkSession, folder: str):

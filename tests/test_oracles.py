@@ -59,6 +59,10 @@ def test_matches_plain_sql(spark, odd, job, sql):
     assert_same_rows(job(spark, odd), duck(odd, sql))
 
 
+def test_outlier_share_by_study(spark, odd):
+    assert_same_rows(jobs.outlier_share_by_study(spark, odd), duck(odd, assign_sql.OUTLIER_SHARE_BY_STUDY_SQL))
+
+
 def test_team_and_source_summaries(spark, odd):
     assert_same_rows(jobs.team_match_summary(spark, odd), duck(odd, assign_sql.TEAM_MATCH_SUMMARY_SQL))
     assert_same_rows(jobs.source_match_summary(spark, odd), duck(odd, assign_sql.SOURCE_MATCH_SUMMARY_SQL))
