@@ -198,3 +198,14 @@ SELECT p.study_id, CAST(count(*) AS BIGINT) AS n_points,
 FROM test_points p LEFT JOIN per_delivery d ON d.point_id = p.point_id AND d.received_at = p.received_at
 GROUP BY p.study_id
 """
+
+BAND_COVERAGE_BY_X_SQL = "WITH " + BAND_CTES + """,
+per_delivery AS (
+  SELECT point_id, received_at, bool_or(delta <= tolerance AND isfinite(delta)) AS hit
+  FROM dev GROUP BY point_id, received_at)
+SELECT p.study_id, p.x, CAST(count(*) AS BIGINT) AS n_points,
+       CAST(count(*) FILTER (WHERE d.hit) AS BIGINT) AS matched,
+       count(*) FILTER (WHERE d.hit) / count(*) AS match_rate
+FROM test_points p JOIN per_delivery d ON d.point_id = p.point_id AND d.received_at = p.received_at
+GROUP BY p.study_id, p.x
+"""

@@ -265,3 +265,25 @@ def outlier_share_by_study(banded: DataFrame) -> DataFrame:
     return grouped.withColumn(
         "outlier_share", F.when(F.col("n_on_grid") > 0, F.col("n_outside") / F.col("n_on_grid"))
     )
+
+
+def band_coverage_by_x(banded: DataFrame) -> DataFrame:
+    """Per study and grid x: on-grid points there, how many a band holds, and the share.
+
+    Only rows on the grid of a chosen curve count (finite x and y, at least
+    one chosen curve tabulated at exactly x).  Grouping by (study, x) spreads
+    a hot study over its grid values, and the aggregate is partial.
+    """
+    from curvematch.operators.assign import _qualifies
+    from curvematch.sources.tables import SERIES
+
+    on_grid = F.lit(False)
+    hit = F.lit(False)
+    for j in range(1, len(SERIES) + 1):
+        on_grid = on_grid | F.col(f"_yhat_{j}").isNotNull()
+        hit = hit | F.coalesce(_qualifies(j), F.lit(False))
+    grouped = banded.where(on_grid).groupBy("study_id", "x").agg(
+        F.count(F.lit(1)).alias("n_points"),
+        F.count_if(hit).alias("matched"),
+    )
+    return grouped.withColumn("match_rate", F.col("matched") / F.col("n_points"))

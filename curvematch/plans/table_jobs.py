@@ -332,6 +332,11 @@ def outlier_share_by_study(spark: SparkSession, folder: str) -> DataFrame:
     return reports.outlier_share_by_study(_run(spark, folder).banded())
 
 
+def band_coverage_by_x(spark: SparkSession, folder: str) -> DataFrame:
+    """Per study and grid x, the on-grid points there and how many a chosen band holds."""
+    return reports.band_coverage_by_x(_run(spark, folder).banded())
+
+
 # --- CSV uploads -----------------------------------------------------------------
 
 def _parsed(spark: SparkSession, folder: str):

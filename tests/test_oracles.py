@@ -63,6 +63,10 @@ def test_outlier_share_by_study(spark, odd):
     assert_same_rows(jobs.outlier_share_by_study(spark, odd), duck(odd, assign_sql.OUTLIER_SHARE_BY_STUDY_SQL))
 
 
+def test_band_coverage_by_x(spark, odd):
+    assert_same_rows(jobs.band_coverage_by_x(spark, odd), duck(odd, assign_sql.BAND_COVERAGE_BY_X_SQL))
+
+
 def test_team_and_source_summaries(spark, odd):
     assert_same_rows(jobs.team_match_summary(spark, odd), duck(odd, assign_sql.TEAM_MATCH_SUMMARY_SQL))
     assert_same_rows(jobs.source_match_summary(spark, odd), duck(odd, assign_sql.SOURCE_MATCH_SUMMARY_SQL))
