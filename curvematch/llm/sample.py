@@ -1,0 +1,27 @@
+"""Bounded, repeatable samples of labelled rows for fitting classifiers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def remainder(column: str, parts: int) -> F.Column:
+    """crc32 of a key written as text, modulo ``parts``: splits rows the same way in every run."""
+    return F.crc32(F.col(column).cast("string").cast("binary")) % parts
+
+
+def by_label(rows: DataFrame, key: str, label: str, per_label: int) -> DataFrame:
+    """About ``per_label`` rows of each label value, chosen by a hash of ``key``.
+
+    Labels are few (classes); one count per class decides the share to keep, so
+    the expected sample size never grows with the input.  Rows without a label
+    are left out.
+    """
+    rows = rows.where(F.col(label).isNotNull())
+    counts = {r[label]: r["n"] for r in rows.groupBy(label).agg(F.count("*").alias("n")).collect()}
+    draw = F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(1 << 30)) / float(1 << 30)
+    keep = F.lit(False)
+    for value, n in counts.items():
+        keep = keep | ((F.col(label) == F.lit(value)) & (draw < min(1.0, per_label / n)))
+    return rows.where(keep)
