@@ -32,7 +32,7 @@ START_WEIGHT = -1.5
 COMMON_SHARE = 0.1
 
 SCORES = StructType().add("score", "double").add("spans", ArrayType(
-    StructType().add("start", "int").add("end", "int").add("probability", "double")))
+    StructType().add("start", "integer").add("end", "integer").add("probability", "double")))
 
 
 class Field(NamedTuple):
