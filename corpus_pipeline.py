@@ -14,13 +14,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curvematch.llm import decontaminate, jaccard_join, jobs, mixing, secrets, toxicity
+from curvematch.llm import decontaminate, jaccard_join, jobs, labelled, mixing, secret_scan, toxicity
 from curvematch.session import fresh_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity score is below one half."""
-    held_out = jobs.sample.remainder("doc_id", jobs.LABEL_PARTS) == 0
+    held_out = labelled.remainder("doc_id", jobs.LABEL_PARTS) == 0
     field = toxicity.train(docs, jobs.read(spark, sf_dir, "labels").where(~held_out))
     return toxicity.score(docs, field).where(F.col("toxicity.score") < 0.5).select(*docs.columns)
 
@@ -39,7 +39,7 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with secrets replaced by a mark."""
-    return secrets.redact(docs)
+    return secret_scan.redact(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

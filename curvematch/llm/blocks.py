@@ -43,6 +43,12 @@ def _starts(table: pa.Table, keys: list[str]) -> np.ndarray:
     return np.concatenate((np.flatnonzero(new), [n]))
 
 
+def row_groups(table: pa.Table, keys: list[str]) -> list[tuple[int, int]]:
+    """First and end row of each group of more than one row."""
+    starts = _starts(table, keys)
+    return [(int(a), int(b)) for a, b in zip(starts[:-1], starts[1:], strict=True) if b - a > 1]
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str], rows: int = 4000) -> Iterator[pa.Table]:
     """Regroup sorted batches into tables of about ``rows`` rows that never cut a group."""
     rest: list[pa.RecordBatch] = []
@@ -65,16 +71,15 @@ def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str], rows: int =
         yield pa.Table.from_batches(rest).combine_chunks()
 
 
-def forest(group: pa.Table, linked: Callable[[np.ndarray, np.ndarray], np.ndarray],
-           keys: tuple[str, ...] = ()) -> tuple[np.ndarray, np.ndarray]:
+def forest(group: pa.Table, keys: list[str],
+           linked: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Row pairs that connect all rows that ``linked`` connects inside their group.
 
     ``linked(a, b)`` gets arrays of row numbers, with equal ``a`` together, and
     returns the positions of the linked pairs.  Pairs that are connected already
     are not looked at again, so a dense group costs little more than its rows.
     """
-    names = [k for k in group.column_names if k in ("shingle", "family", "cell", *keys)] + ["left", "right"]
-    starts = _starts(group, names)
+    starts = _starts(group, keys)
     chunk = group["chunk"].to_numpy()
     crossing = group["left"].to_numpy() != group["right"].to_numpy()
     size = np.diff(starts)

@@ -159,7 +159,7 @@ def _meetings(batches: Iterator[pa.RecordBatch], rule: Rule) -> Iterator[pa.Reco
             rows = np.flatnonzero(width == w)
             slot[rows] = np.arange(len(rows))
             maps[int(w)] = np.stack([raw[offsets[r]:offsets[r + 1]] for r in rows]).view(np.uint64)
-        links = forest(group, lambda a, b: _near(a, b, maps, slot, width, size, rule))
+        links = forest(group, ["shingle", "left", "right"], lambda a, b: _near(a, b, maps, slot, width, size, rule))
         yield pa.RecordBatch.from_arrays([pa.array(ids[links[0]]), pa.array(ids[links[1]])], ["a", "b"])
 
 
@@ -201,7 +201,7 @@ def _verified(batches: Iterator[pa.RecordBatch], rule: Rule, frequency: np.ndarr
                 out.append(run)
             return np.concatenate(out) if out else np.zeros(0, np.int64)
 
-        links = forest(group, linked)
+        links = forest(group, ["family", "left", "right"], linked)
         yield pa.RecordBatch.from_arrays([pa.array(ids[links[0]]), pa.array(ids[links[1]])], ["a", "b"])
 
 

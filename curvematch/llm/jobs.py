@@ -10,15 +10,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curvematch.llm import sample
+from curvematch.llm import labelled, language, quality
 from curvematch.llm.decontaminate import contained_items
 from curvematch.llm.jaccard_join import Rule, link_documents
 from curvematch.llm.mixing import mix_sources
-from curvematch.llm.secrets import PATTERNS, find_secrets
+from curvematch.llm.passages import repeated_passages
+from curvematch.llm.secret_scan import PATTERNS, find_secrets
 from curvematch.llm.toxicity import score, train
+from curvematch.llm.vectors import link_vectors
 
 #: Labels of every fifth document by checksum are kept for evaluation and never trained on.
 LABEL_PARTS = 5
+#: Languages are learned from all documents but every fourth.
+LANGUAGE_PARTS, LANGUAGE_HELD_OUT = 4, 2
+#: Good documents are the rule, so a score counts as good from here on.
+GOOD_SCORE = 0.3
 MIX_WEIGHTS = [5, 2, 1]
 
 
@@ -28,7 +34,7 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 def toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, from a model that never sees the held-out labels."""
-    held_out = sample.remainder("doc_id", LABEL_PARTS) == 0
+    held_out = labelled.remainder("doc_id", LABEL_PARTS) == 0
     documents = read(spark, folder, "documents")
     field = train(documents, read(spark, folder, "labels").where(~held_out))
     scored = score(documents.select("doc_id", "text"), field)
@@ -60,3 +66,33 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The words that a mix of 5 : 2 : 1 takes of every document."""
     return mix_sources(read(spark, folder, "documents"), MIX_WEIGHTS)
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, from a network that never sees the held-out documents."""
+    documents = read(spark, folder, "documents")
+    held_out = labelled.remainder("doc_id", LANGUAGE_PARTS) == LANGUAGE_HELD_OUT
+    net, names = language.train(documents.where(~held_out))
+    found = language.identify(documents.select("doc_id", "text"), net, names)
+    return found.select("doc_id", held_out.alias("held_out"), F.col("predicted.language").alias("lang_pred"),
+                        F.col("predicted.probability").alias("score"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, from a network that never sees the held-out labels."""
+    documents = read(spark, folder, "documents")
+    held_out = labelled.remainder("doc_id", LABEL_PARTS) == 0
+    model = quality.train(documents, read(spark, folder, "labels").where(~held_out))
+    scored = quality.score(documents.select("doc_id", "text"), model)
+    return scored.select("doc_id", held_out.alias("held_out"), F.col("quality_score").alias("score"),
+                         (F.col("quality_score") >= GOOD_SCORE).cast("int").alias("predicted"))
+
+
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages that occur in more than one document."""
+    return repeated_passages(read(spark, folder, "documents"))
+
+
+def vector_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Vectors linked by a cosine of 0.9 or more."""
+    return link_vectors(read(spark, folder, "embeddings"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,3 +26,13 @@ def by_label(rows: DataFrame, key: str, label: str, per_label: int) -> DataFrame
     for value, n in counts.items():
         keep = keep | ((F.col(label) == F.lit(value)) & (draw < min(1.0, per_label / n)))
     return rows.where(keep)
+
+
+def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, per_label: int) -> pa.Table:
+    """A bounded sample of texts with their labels (doc_id, text, label), in order of doc_id.
+
+    The chosen ids are few by construction, so they are sent to the documents and no text is shuffled.
+    """
+    chosen = by_label(labels.select("doc_id", label), "doc_id", label, per_label)
+    table = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").toArrow()
+    return table.sort_by("doc_id")

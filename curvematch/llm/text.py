@@ -83,6 +83,15 @@ def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Texts]:
         begin = end
 
 
+def runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.ndarray = _EXACT_CODES) -> np.ndarray:
+    """Hashes of byte runs; equal runs hash alike wherever they stand."""
+    power, inverse = _power_tables(len(data))
+    sums = np.empty(len(data) + 1, np.uint64)
+    sums[0] = 0
+    np.cumsum(codes[data] * power, out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * inverse[starts])
+
+
 def words(texts: Texts, gaps: np.ndarray = SPACES, fold_case: bool = True) -> Words:
     """Hash every maximal run of bytes outside ``gaps``; A-Z count as a-z unless ``fold_case`` is off."""
     data, offsets = texts.data, texts.offsets
@@ -95,11 +104,7 @@ def words(texts: Texts, gaps: np.ndarray = SPACES, fold_case: bool = True) -> Wo
     edge[offsets] = True
     starts = np.flatnonzero(inside & (edge[:-1] | ~np.concatenate(([False], inside[:-1]))))
     ends = np.flatnonzero(inside & (edge[1:] | ~np.concatenate((inside[1:], [False])))) + 1
-    power, inverse = _power_tables(n)
-    sums = np.empty(n + 1, np.uint64)
-    sums[0] = 0
-    np.cumsum((_CODES if fold_case else _EXACT_CODES)[data] * power, out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * inverse[starts])
+    hashes = runs(data, starts, ends, _CODES if fold_case else _EXACT_CODES)
     return Words(hashes, starts, ends, np.searchsorted(starts, offsets))
 
 

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from curvematch.llm import sample, text
+from curvematch.llm import labelled, text
 
 WEIGHT_BITS = 18
 STEPS = 256
@@ -208,8 +208,7 @@ def tag(texts: pa.Array, field: Field) -> pa.StructArray:
 
 def train(documents: DataFrame, labels: DataFrame, per_label: int = 1500) -> Field:
     """Fit on about ``per_label`` documents of each label value (``labels``: doc_id, toxic)."""
-    chosen = sample.by_label(labels.select("doc_id", "toxic"), "doc_id", "toxic", per_label)
-    rows = documents.select("doc_id", "text").join(chosen, "doc_id").orderBy("doc_id").toArrow()
+    rows = labelled.labelled_texts(documents, labels, "toxic", per_label)
     return fit(rows["text"], rows["toxic"].to_numpy() == 1)
 
 
