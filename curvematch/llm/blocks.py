@@ -98,8 +98,7 @@ def forest(group: pa.Table, keys: list[str],
         begin, end = starts[g], starts[g + 1]
         part = np.arange(begin, end)
         for a in range(begin, end - 1):
-            others = part[a - begin + 1:] - begin
-            b = others[part[others] != part[a - begin]] + begin
+            b = np.flatnonzero(part[a - begin + 1:] != part[a - begin]) + a + 1
             if crossing[a]:
                 b = b[chunk[b] != chunk[a]]
             if not len(b):

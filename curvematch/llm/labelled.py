@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable, Iterator
+from typing import TypeVar
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+Model = TypeVar("Model")
+
 
 def remainder(column: str, parts: int) -> F.Column:
     """crc32 of a key written as text, modulo ``parts``: splits rows the same way in every run."""
@@ -28,11 +34,22 @@ def by_label(rows: DataFrame, key: str, label: str, per_label: int) -> DataFrame
     return rows.where(keep)
 
 
-def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, per_label: int) -> pa.Table:
-    """A bounded sample of texts with their labels (doc_id, text, label), in order of doc_id.
+def fit_on_sample(documents: DataFrame, labels: DataFrame, label: str, per_label: int,
+                  fit: Callable[[pa.Table], Model]) -> Model:
+    """Run ``fit`` in one task on a bounded sample of labelled texts (doc_id, text, label, by doc_id).
 
-    The chosen ids are few by construction, so they are sent to the documents and no text is shuffled.
+    The chosen ids are few by construction, so they are sent to the documents and only the
+    sampled texts move.  The driver receives the finished model and no text.
     """
     chosen = by_label(labels.select("doc_id", label), "doc_id", label, per_label)
-    table = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").toArrow()
-    return table.sort_by("doc_id")
+    texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    empty = pa.table({"doc_id": pa.array([], pa.int64()), "text": pa.array([], pa.string()), label: pa.array([])})
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = list(batches)
+        if rows:
+            model = fit(pa.Table.from_batches(rows).sort_by("doc_id"))
+            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], ["model"])
+
+    found = texts.repartition(1).mapInArrow(run, "model binary").first()
+    return pickle.loads(found["model"]) if found else fit(empty)

@@ -132,10 +132,12 @@ def predict(texts: pa.Array, net: Network) -> np.ndarray:
 
 def train(documents: DataFrame, per_language: int = 800) -> tuple[Network, list[str]]:
     """Fit on about ``per_language`` documents of each ``lang``; rows without one are left out."""
-    rows = labelled.labelled_texts(documents, documents, "lang", per_language)
-    names = sorted(set(rows["lang"].to_pylist()))
-    labels = np.array([names.index(x) for x in rows["lang"].to_pylist()], int)
-    return fit(rows["text"], labels, len(names)), names
+    def learn(rows: pa.Table) -> tuple[Network, list[str]]:
+        names = sorted(set(rows["lang"].to_pylist()))
+        labels = np.array([names.index(x) for x in rows["lang"].to_pylist()], int)
+        return (fit(rows["text"], labels, len(names)) if names else {}), names
+
+    return labelled.fit_on_sample(documents, documents, "lang", per_language, learn)
 
 
 def identify(documents: DataFrame, net: Network, names: list[str]) -> DataFrame:

@@ -96,6 +96,9 @@ def mix_sources(documents: DataFrame, weights: list[float], share: float = 1.5,
             time = finish(F.lit(turn))
             inside = _cell(time) < last["cell"]
             if edge:
-                inside = inside | (F.struct(time, "draw", "doc_id") <= F.struct(*[F.lit(x) for x in edge]))
+                last_time, last_draw, last_id = (F.lit(value).cast(kind) for value, kind in zip(
+                    edge, ("double", "long", queue.schema["doc_id"].dataType), strict=True))
+                sooner = (F.col("draw") < last_draw) | ((F.col("draw") == last_draw) & (F.col("doc_id") <= last_id))
+                inside = inside | (time < last_time) | ((time == last_time) & sooner)
             taken = taken + F.when((F.col("target") > 0) & inside, F.col("size")).otherwise(0)
     return queue.select("doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"))

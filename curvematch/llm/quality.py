@@ -137,9 +137,12 @@ def _temperature(logits: np.ndarray, y: np.ndarray) -> float:
 
 
 def fit(texts: pa.Array, good: np.ndarray) -> Model:
-    """Train on labelled texts; every fifth is set aside for the temperature."""
+    """Train on labelled texts; every fifth is set aside for the temperature.  No texts: every score is one half."""
     pieces = [_terms(piece) for piece in text.slices(texts)]
     words, forms = _context_vectors(pieces)
+    if not pieces:
+        none = np.zeros(HIDDEN)
+        return Model(words, forms, np.zeros(1), np.ones(1), (np.zeros((2 * DEPTH + 2, HIDDEN)), none, none, 0.0), 1.0)
     x = np.concatenate([_pooled(*piece, words, forms) for piece in pieces]).astype(np.float64)
     y = np.asarray(good, bool)
     center, scale = x.mean(0), x.std(0) + 1e-3
@@ -160,8 +163,8 @@ def probabilities(texts: pa.Array, model: Model) -> np.ndarray:
 
 def train(documents: DataFrame, labels: DataFrame, per_label: int = 2000) -> Model:
     """Fit on about ``per_label`` documents of each label value (``labels``: doc_id, quality)."""
-    rows = labelled.labelled_texts(documents, labels, "quality", per_label)
-    return fit(rows["text"], rows["quality"].to_numpy() == 1)
+    return labelled.fit_on_sample(documents, labels, "quality", per_label,
+                                  lambda rows: fit(rows["text"], rows["quality"].to_numpy() == 1))
 
 
 def score(documents: DataFrame, model: Model) -> DataFrame:

@@ -208,8 +208,8 @@ def tag(texts: pa.Array, field: Field) -> pa.StructArray:
 
 def train(documents: DataFrame, labels: DataFrame, per_label: int = 1500) -> Field:
     """Fit on about ``per_label`` documents of each label value (``labels``: doc_id, toxic)."""
-    rows = labelled.labelled_texts(documents, labels, "toxic", per_label)
-    return fit(rows["text"], rows["toxic"].to_numpy() == 1)
+    return labelled.fit_on_sample(documents, labels, "toxic", per_label,
+                                  lambda rows: fit(rows["text"], rows["toxic"].to_numpy() == 1))
 
 
 def score(documents: DataFrame, field: Field) -> DataFrame:
