@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curvematch.llm import decontaminate, jaccard_join, jobs, labelled, mixing, secret_scan, toxicity
+from curvematch.llm.blocks import sent_if_small
 from curvematch.session import fresh_dir
 
 
@@ -27,14 +28,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document of smallest doc_id from each group linked by 80 % of their five-word shingles."""
-    kept = jaccard_join.link_documents(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    kept = jaccard_join.link_documents(docs).where("doc_id = component_id").select("doc_id").checkpoint()
+    return docs.join(sent_if_small(kept), "doc_id", "left_semi").select(*docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
     leaks = decontaminate.contained_items(docs, jobs.read(spark, sf_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(sent_if_small(leaks.select("doc_id").distinct().checkpoint()), "doc_id", "left_anti").select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,8 +46,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the mix takes, with how often each is repeated."""
     taken = mixing.mix_sources(docs, jobs.MIX_WEIGHTS).where("taken > 0")
-    repeats = taken.select("doc_id", (F.col("taken") / F.col("size")).cast("int").alias("repeats"))
-    return docs.drop("repeats").join(repeats, "doc_id")
+    repeats = taken.select("doc_id", (F.col("taken") / F.col("size")).cast("int").alias("repeats")).checkpoint()
+    return docs.drop("repeats").join(sent_if_small(repeats), "doc_id")
 
 
 STAGES = [

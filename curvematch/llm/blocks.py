@@ -14,10 +14,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Tables of up to this many narrow rows (some 50 bytes each) are sent to every executor.
+MOST_SENT_ROWS = 500_000
 #: Groups up to this size are compared many at a time.
 SMALL = 24
 
 
+def sent_if_small(table: DataFrame) -> DataFrame:
+    """Broadcast a checkpointed or otherwise cheap table if its counted rows are within the bound; else shuffle."""
+    return F.broadcast(table) if table.count() <= MOST_SENT_ROWS else table
+
+
 def in_blocks(rows: DataFrame, keys: list[str], count: str, row_id: str, block_rows: int) -> DataFrame:
     """Deal rows out so that rows equal in ``keys``, ``left`` and ``right`` are adjacent within a partition.
 

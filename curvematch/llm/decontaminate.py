@@ -15,6 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from curvematch.llm.blocks import sent_if_small
 from curvematch.session import checkpoint_root
 
 #: Words are runs of letters and digits in any script; case does not matter.
@@ -23,8 +24,6 @@ BETWEEN_WORDS = r"[^\p{L}\p{N}]+"
 #: items, of which a passage may be missing.  At 80 % containment, fewer than two of eight are found
 #: once in 10,000 times.
 LEAST_SKETCH = 8
-#: Item sketches of up to this many rows (24 bytes each) are sent to every executor.
-MOST_SENT_ROWS = 1_000_000
 
 
 def _words(text: str) -> Column:
@@ -47,11 +46,6 @@ def _hashes(words: str, size: int) -> Column:
     return _shingles(words, size, F.xxhash64, "bigint")
 
 
-def _small(table: DataFrame) -> DataFrame:
-    """Hint a broadcast if the table's counted rows are within the bound."""
-    return F.broadcast(table) if table.count() <= MOST_SENT_ROWS else table
-
-
 def contained_items(documents: DataFrame, items: DataFrame, words: int = 5, least: float = 0.8) -> DataFrame:
     """One row for each document and test item in it: doc_id, item_id, item_shingles, containment.
 
@@ -74,13 +68,13 @@ def contained_items(documents: DataFrame, items: DataFrame, words: int = 5, leas
 
     hashed = documents.select("doc_id", F.transform(_words("text"), lambda w: F.xxhash64(w)).alias("w"))
     seen = hashed.select("doc_id", F.explode(_hashes("w", words)).alias("hash"))
-    found = seen.join(_small(sketch), "hash").groupBy("doc_id", "item_id", "item_shingles").agg(
+    found = seen.join(sent_if_small(sketch), "hash").groupBy("doc_id", "item_id", "item_shingles").agg(
         F.count_distinct("hash").alias("hits"))
     candidates = found.where("hits >= least(2, item_shingles)").select("doc_id", "item_id").checkpoint()
 
-    texts = documents.join(candidates.select("doc_id").distinct(), "doc_id").select("doc_id", _words("text").alias("w"))
+    texts = documents.join(sent_if_small(candidates.select("doc_id").distinct()), "doc_id").select("doc_id", _words("text").alias("w"))
     exact = texts.select("doc_id", F.explode(F.array_distinct(_texts("w", words))).alias("shingle"))
-    exact = exact.join(_small(known.drop("hash")), "shingle").distinct().groupBy(
+    exact = exact.join(sent_if_small(known.drop("hash")), "shingle").distinct().groupBy(
         "doc_id", "item_id", "item_shingles").agg(F.count("*").alias("shared"))
     exact = exact.withColumn("containment", F.col("shared") / F.col("item_shingles")).where(F.col("containment") >= least)
     return exact.join(candidates, ["doc_id", "item_id"], "left_semi").select("doc_id", "item_id", "item_shingles", "containment")

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curvematch.llm import text
-from curvematch.llm.blocks import forest, in_blocks, whole_groups
+from curvematch.llm.blocks import forest, in_blocks, sent_if_small, whole_groups
 from curvematch.llm.components import connected_components
 from curvematch.session import checkpoint_root
 
@@ -248,7 +248,7 @@ def link_documents(documents: DataFrame, rule: Rule = Rule(), block_rows: int =
     families = connected_components(met).withColumnRenamed("node", "doc_id").withColumnRenamed("component", "family")
 
     sizes = families.groupBy("family").agg(F.count("*").alias("rows"))
-    texts = documents.join(families.join(sizes, "family"), "doc_id")
+    texts = documents.join(sent_if_small(families.join(sizes, "family")), "doc_id")
     links = in_blocks(texts, ["family"], "rows", "doc_id", block_rows).mapInArrow(
         lambda batches: _verified(batches, rule, frequency), "a long, b long")
     components = connected_components(links).withColumnRenamed("node", "first_id")

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from curvematch.llm.blocks import sent_if_small
 from curvematch.session import checkpoint_root
 
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -140,8 +141,8 @@ def find_secrets(documents: DataFrame) -> DataFrame:
 def redact(documents: DataFrame, mark: str = "[SECRET]") -> DataFrame:
     """Replace every secret by ``mark`` and keep all rows and columns; ``n_chars``, if there, follows the text."""
     found = find_secrets(documents).where("size(spans) > 0").select(
-        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "spans")
-    rows = documents.join(found, (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left")
+        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "spans").checkpoint()
+    rows = documents.join(sent_if_small(found), (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left")
     # the text between spans; spans may overlap, so each gap starts after the furthest end so far
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
     step = lambda state, s: F.struct(
