@@ -204,7 +204,7 @@ def tolerance_factor_sweep(banded: DataFrame, studies_with_points: DataFrame,
 def normalised_label(c):
     """Case- and blank-insensitive form of a free-text label ('  Optics ' -> 'optics'); NULL stays NULL."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.lower(F.regexp_replace(F.trim(col), r"\s+", " "))
+    return F.lower(F.trim(F.regexp_replace(col, r"\s+", " ")))
 
 
 def team_match_summary(studies: DataFrame, labelled: DataFrame) -> DataFrame:

@@ -137,7 +137,7 @@ def duplicate_candidates(ideal_curves: DataFrame) -> DataFrame:
 
     1. per catalogue and candidate, two order-independent fingerprints of its
        cells keyed by their row (XOR and a bounded sum of 64-bit hashes of
-       (row hash, cell)); equal columns always have equal fingerprints;
+       (row hash, cell)); adding 0.0 turns -0.0 into 0.0, so equal columns always have equal fingerprints;
     2. only candidate pairs with equal fingerprints (normally just the true
        duplicates) are verified exactly, row by row, with ``bool_and``.
     """
@@ -147,7 +147,7 @@ def duplicate_candidates(ideal_curves: DataFrame) -> DataFrame:
     keyed = cleaned.withColumn("_row", row_hash)
     aggs = []
     for k, c in enumerate(CANDIDATES, 1):
-        cell = F.xxhash64(F.col("_row"), F.coalesce(F.col(c).cast("string"), F.lit("<missing>")))
+        cell = F.xxhash64(F.col("_row"), F.coalesce((F.col(c) + F.lit(0.0)).cast("string"), F.lit("<missing>")))
         aggs += [
             F.count(F.col(c)).alias(f"n_{k}"),
             F.bit_xor(cell).alias(f"x_{k}"),

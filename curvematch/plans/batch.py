@@ -109,7 +109,7 @@ def study_partition_replace(spark: SparkSession, input_folder: str, output_root:
     catalogue = Materialized(inputs.catalogue, inputs.catalogue_rows)
     labelled = label_points(tables.test_points.where(one), model, catalogue)
     rows = numbered_results(labelled.select(*ASSIGNMENT_COLUMNS))
-    store.replace_partitions("test_results", rows)
+    store.replace_partition("test_results", study_id, rows)
     return store.read("test_results").where(one)
 
 
@@ -193,8 +193,9 @@ def csv_submission_run(spark: SparkSession, input_folder: str, output_root: str,
     store.write_plain("submission_catalogue",
                       run.inputs.catalogue.withColumnRenamed("catalogue_id", "submission_id"), "submission_id")
     store.write_plain("submission_model", run.model(), "submission_id")
-    store.write_plain("submission_results", run.results(factor), "submission_id")
-    results = store.read_plain("submission_results").select(
-        F.col("submission_id").cast("bigint").alias("submission_id"), "line_no", "x", "y", "delta_y", "ideal_func_no")
+    labelled = run.results(factor)
+    store.write_plain("submission_results", labelled, "submission_id")
+    results = store.read_plain("submission_results", ", ".join(
+        f"{f.name} {f.dataType.simpleString()}" for f in labelled.schema.fields)).select(*labelled.columns)
     store.write_plain("submission_summary", submission_summary(results))
     return results

@@ -1,107 +1,121 @@
 """Keyed Parquet tables that merge batches by rewriting only the buckets they touch.
 
-Rows live under ``path`` partitioned by ``bucket = pmod(xxhash64(keys), buckets)``.
-Merging a batch:
-
-1. reduce the batch to one row per key (the greatest ``order_col`` when
-   given) after one shuffle by bucket, and stage it once, bucketed like the
-   table -- each bucket lands in one task, so each bucket folder gets one file;
-2. read the touched buckets off the staged folder names (at most ``buckets``,
-   a bounded list) and read only those partitions of the stored table;
-3. keep one row per key: with ``order_col`` the greatest value wins and a tie
-   keeps the stored row, so replaying a batch changes nothing; without it the
-   batch's row replaces the stored one (for aggregates re-emitted whole);
-4. write the merged buckets to a second staging folder and overwrite exactly
-   those buckets of the table from it (dynamic partition overwrite), since a
-   plan must not overwrite the files it reads.  Both staging folders belong
-   to this merge and are removed when it ends.
-
-Work per batch is proportional to the batch plus the buckets it touches.
-Size ``buckets`` so one bucket is a comfortable task (table size / 512 MB).
+A row's bucket is ``pmod(xxhash64(keys), buckets)``.  A small manifest file names the
+bucket count and, for every bucket, the folder that holds its rows now.  Merging a batch:
+
+1. reduce the batch to one row per key and stage it, bucketed like the table;
+2. read the stored rows of the touched buckets and keep one row per key: with
+   ``order_col`` the greatest value wins and a tie keeps the stored row, so replaying
+   a batch changes nothing; without it the batch's row replaces the stored one (for
+   aggregates re-emitted whole);
+3. write the merged buckets to a new folder, then publish them by renaming a new
+   manifest into place.
+
+Stored files are never changed, so a merge that stops early leaves the table as it
+was, and its replay starts from there.  The count is kept with the table: ``buckets``
+only sets it for a new one.  When buckets outgrow ``MAX_BUCKET_BYTES`` the next merge
+rehashes the table to more of them, so tasks keep their size as the table grows.
+Superseded folders stay on disk for readers that still use them.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+MAX_BUCKET_BYTES = 512 << 20
+
 
 class BucketedTable:
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: list[str],
-                 buckets: int = 64, order_col: str | None = None):
+                 buckets: int = 64, order_col: str | None = None, max_bucket_bytes: int = MAX_BUCKET_BYTES):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.staging_root = f"{self.path}_staging"
         self.columns = schema.fieldNames()
-        self.schema = T.StructType([*schema.fields, T.StructField("bucket", T.IntegerType())])
+        self.schema = schema
         self.keys = keys
         self.buckets = buckets
         self.order_col = order_col
+        self.max_bucket_bytes = max_bucket_bytes
 
-    # --- file system helpers (Hadoop API, so any shared store works) ---------------
+    # --- manifest (Hadoop API, so any shared store works) ---------------------------
 
     def _fs(self, path: str):
         jvm = self.spark.sparkContext._jvm
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
 
-    def _exists(self, path: str | None = None) -> bool:
-        fs, p = self._fs(path or self.path)
-        return fs.exists(p)
-
-    def _buckets_in(self, folder: str) -> list[int]:
+    def _names(self, folder: str, prefix: str) -> list[str]:
         fs, p = self._fs(folder)
-        if not fs.exists(p):
-            return []
-        names = [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
-        return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("bucket="))
-
-    def _remove(self, path: str) -> None:
-        """Delete a staging folder this object created in the same merge."""
-        fs, p = self._fs(path)
-        if fs.exists(p):
-            fs.delete(p, True)
+        found = fs.listStatus(p) if fs.exists(p) else []
+        return sorted(s.getPath().getName() for s in found if s.getPath().getName().startswith(prefix))
+
+    def _manifest(self) -> dict:
+        """The newest published state: number, bucket count, and folder of each bucket with rows."""
+        names = self._names(f"{self.path}/manifests", "m-")
+        if not names:
+            return {"number": 0, "buckets": self.buckets, "folders": {}}
+        text = self.spark.read.text(f"{self.path}/manifests/{names[-1]}", wholetext=True).first()[0]
+        return json.loads(text)
+
+    def _publish(self, manifest: dict) -> None:
+        """Make a new state visible in one step; fails if another merge has published the same number."""
+        name = f"m-{manifest['number']:012d}"
+        fs, draft = self._fs(f"{self.path}/manifests/draft-{uuid.uuid4().hex}")
+        out = fs.create(draft, False)
+        out.write(bytearray(json.dumps(manifest).encode()))
+        out.close()
+        _, target = self._fs(f"{self.path}/manifests/{name}")
+        if fs.exists(target) or not fs.rename(draft, target):
+            raise RuntimeError(f"{self.path} was merged by another job; merge the batch again")
+
+    def _bucket_count(self, manifest: dict) -> int:
+        count = manifest["buckets"]
+        size = 0
+        for folder in manifest["folders"].values():
+            fs, p = self._fs(f"{self.path}/{folder}")
+            size += fs.getContentSummary(p).getLength()
+        while size > count * self.max_bucket_bytes:
+            count *= 2
+        return count
 
     # --- reading and merging -------------------------------------------------------
 
+    def _rows(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*[f"{self.path}/{f}" for f in folders])
+
     def read(self) -> DataFrame:
-        if not self._exists():
-            return self.spark.createDataFrame([], self.schema).select(*self.columns)
-        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.columns)
-
-    def _one_per_key(self, rows: DataFrame, prefer_stored: bool) -> DataFrame:
-        """One row per key after one shuffle by bucket (the window reuses that partitioning)."""
-        order = []
-        if self.order_col:
-            order.append(F.col(self.order_col).desc())
+        return self._rows(sorted(self._manifest()["folders"].values())).select(*self.columns)
+
+    def _write(self, rows: DataFrame, count: int, prefer_stored: bool) -> dict[str, str]:
+        """Write one row per key in a new folder; returns the folder of each bucket."""
+        order = [F.col(self.order_col).desc()] if self.order_col else []
         order.append(F.col("_new").asc() if prefer_stored else F.col("_new").desc())
-        w = Window.partitionBy("bucket", *self.keys).orderBy(*order)
-        by_bucket = rows.repartition(self.buckets, "bucket")
-        return by_bucket.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
+        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(count)).cast("int")
+        newest = Window.partitionBy("bucket", *self.keys).orderBy(*order)
+        folder = f"rows-{uuid.uuid4().hex}"
+        rows.withColumn("bucket", bucket).repartition(count, "bucket") \
+            .withColumn("_r", F.row_number().over(newest)).where("_r = 1").drop("_r", "_new") \
+            .write.mode("errorifexists").partitionBy("bucket").parquet(f"{self.path}/{folder}")
+        return {name.split("=", 1)[1]: f"{folder}/{name}" for name in self._names(f"{self.path}/{folder}", "bucket=")}
 
     def merge(self, batch: DataFrame) -> None:
-        run = uuid.uuid4().hex
-        batch_dir = f"{self.staging_root}/{run}-batch"
-        merged_dir = f"{self.staging_root}/{run}-merged"
-        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
-        staged = batch.select(*self.columns).withColumn("bucket", bucket).withColumn("_new", F.lit(1))
-        self._one_per_key(staged, prefer_stored=True).drop("_new") \
-            .write.mode("errorifexists").partitionBy("bucket").parquet(batch_dir)
-        touched = self._buckets_in(batch_dir)
+        manifest = self._manifest()
+        count = self._bucket_count(manifest)
+        new = self._write(batch.select(*self.columns).withColumn("_new", F.lit(1)), count, prefer_stored=True)
+        if not new:
+            return
+        old = manifest["folders"]
+        touched = list(old) if count != manifest["buckets"] else [b for b in new if b in old]
         if touched:
-            new = self.spark.read.schema(self.schema).parquet(batch_dir).withColumn("_new", F.lit(1))
-            source = batch_dir
-            if self._exists():
-                stored = self.spark.read.schema(self.schema).parquet(self.path) \
-                    .where(F.col("bucket").isin(touched)).withColumn("_new", F.lit(0))
-                merged = self._one_per_key(stored.unionByName(new), prefer_stored=self.order_col is not None)
-                merged.drop("_new").write.mode("errorifexists").partitionBy("bucket").parquet(merged_dir)
-                source = merged_dir
-            self.spark.read.schema(self.schema).parquet(source).select(*self.columns, "bucket") \
-                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-                .partitionBy("bucket").parquet(self.path)
-        self._remove(batch_dir)
-        self._remove(merged_dir)
+            rows = self._rows([old[b] for b in touched]).withColumn("_new", F.lit(0)).unionByName(
+                self._rows(list(new.values())).withColumn("_new", F.lit(1)))
+            new = self._write(rows, count, prefer_stored=self.order_col is not None)
+        kept = {} if count != manifest["buckets"] else old
+        self._publish({"number": manifest["number"] + 1, "buckets": count, "folders": {**kept, **new}})

@@ -9,7 +9,8 @@ later at the first action that happens to touch a bad cell:
 
 * a missing path, an empty file, a header without data rows;
 * required columns absent from the header (their names are listed);
-* rows with more or fewer fields than the header (Spark's FAILFAST mode);
+* rows with more or fewer fields than the header (Spark's FAILFAST mode, with
+  column pruning off, since a pruned read does not count the fields);
 * a cell of a required column that is neither a number nor a missing token.
 
 The checks run as one aggregate over all required columns.
@@ -28,29 +29,23 @@ class DataLoadError(Exception):
     """An input file cannot be used for a fit."""
 
 
-def _strip_quotes(c):
-    return F.regexp_replace(c, r'^"(.*)"$', "$1")
-
-
 def load_csv(spark: SparkSession, path: str, role: str) -> DataFrame:
     """Typed columns of one input: 'train' (x, y1..y4), 'ideal' (x, y1..y50) or 'test' (x, y)."""
     required = REQUIRED_COLUMNS[role]
     try:
         raw = spark.read.option("header", True).option("mode", "FAILFAST") \
             .option("enforceSchema", False).option("inferSchema", False) \
-            .option("quote", "\u0000").csv(path)
+            .option("columnPruning", False).csv(path)
     except AnalysisException as exc:
         raise DataLoadError(f"cannot read {path}: {exc}") from exc
     header = [c.strip("\r") for c in raw.columns]
     if not header:
         raise DataLoadError(f"{path} is empty")
     raw = raw.toDF(*header)
-    names = [h[1:-1] if len(h) >= 2 and h.startswith('"') and h.endswith('"') else h for h in header]
-    raw = raw.toDF(*names)
-    missing = [c for c in required if c not in names]
+    missing = [c for c in required if c not in header]
     if missing:
         raise DataLoadError(f"{path} lacks required columns: {', '.join(missing)}")
-    cells = {c: _strip_quotes(F.regexp_replace(F.col(f"`{c}`"), "\r$", "")) for c in required}
+    cells = {c: F.regexp_replace(F.col(f"`{c}`"), "\r$", "") for c in required}
     bad = F.lit(False)
     for field in cells.values():
         bad = bad | (field.isNotNull() & ~is_missing_token(field) & ~is_number(field))

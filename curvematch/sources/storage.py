@@ -106,16 +106,15 @@ class TableStore:
         writer.parquet(path)
         return path
 
-    def replace_partitions(self, name: str, df: DataFrame) -> None:
-        """Overwrite, in the current version, only the partitions that ``df`` holds rows for."""
+    def replace_partition(self, name: str, value: int, df: DataFrame) -> None:
+        """Put the rows of ``df`` in place of one partition of the current version; no rows leave it empty."""
         part = PARTITION_COLUMNS[name]
         current = self.location(name)
         if current is None:
             self.replace(name, df)
             return
         bound = bind_by_name(df, SCHEMAS[name])
-        bound.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy(part).parquet(current)
+        bound.where(F.col(part) == value).drop(part).write.mode("overwrite").parquet(f"{current}/{part}={value}")
 
     def read(self, name: str) -> DataFrame:
         """The current rows of ``name`` in the table's schema."""
@@ -142,8 +141,10 @@ class TableStore:
         writer.parquet(path)
         return path
 
-    def read_plain(self, name: str) -> DataFrame:
+    def read_plain(self, name: str, schema: str | None = None) -> DataFrame:
+        """Rows of a table without a fixed schema; ``schema`` is needed where it may hold no rows at all."""
         current = self.location(name)
         if current is None:
             raise FileNotFoundError(f"table {name} has no complete version under {self.root}")
-        return self.spark.read.parquet(current)
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(current)

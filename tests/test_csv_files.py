@@ -61,3 +61,15 @@ def test_whole_job_on_files(spark):
     assert (summary["total"], summary["matched"], summary["unmatched"]) == (3, 1, 2)
     stored = result.store.read("test_results").collect()
     assert sorted(r["id"] for r in stored) == [1, 2, 3]
+
+
+@pytest.mark.parametrize("row", ["5", "5,6,note,7"])
+def test_row_of_wrong_length_is_refused_beside_extra_columns(spark, row):
+    path = _write(tempfile.mkdtemp(prefix="csv-"), "test.csv", ["x,y,comment", "1,2,a", row])
+    with pytest.raises(DataLoadError):
+        load_csv(spark, path, "test").collect()
+
+
+def test_quoted_commas_stay_in_their_field(spark):
+    path = _write(tempfile.mkdtemp(prefix="csv-"), "test.csv", ['note,"x",y', '"a,3,4,b",1,2', 'plain,"3",4'])
+    assert sorted(tuple(r) for r in load_csv(spark, path, "test").collect()) == [(1.0, 2.0), (3.0, 4.0)]

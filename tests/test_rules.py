@@ -11,6 +11,8 @@ from curvematch.functions.columns import SQRT2
 from curvematch.operators.assign import label_points
 from curvematch.operators.fit import fit_studies
 from curvematch.operators.joins import materialize
+from curvematch.operators.reports import normalised_label
+from curvematch.operators.validation import duplicate_candidates
 from tests import builders as b
 
 STUDY, CAT = 1, 100
@@ -40,22 +42,17 @@ def best(fit):
 
 # --- selection -------------------------------------------------------------------
 
-def test_selection_fixture(spark):
-    xs = [0.0, 1.0, 2.0, 3.0]
-    cat = b.catalogue(spark, CAT, xs, {1: xs, 2: [x * x for x in xs]}, fill=lambda k, x: k * x)
+def test_selection_by_hand(spark):
+    xs = [-2.0, -1.0, 1.0, 4.0]
+    line, bowl = [2 * x + 1 for x in xs], [x * x - 3 for x in xs]
+    cat = b.catalogue(spark, CAT, xs, {1: line, 2: bowl}, fill=lambda k, x: k * x)
+    add = lambda values, noise: [v + n for v, n in zip(values, noise, strict=True)]
     train = b.training(spark, STUDY, xs, {
-        1: xs, 2: [x * x for x in xs], 3: [math.sin(x) for x in xs], 4: [math.cos(x) for x in xs],
+        1: line, 2: bowl, 3: add(line, [1, -1, 2, 0]), 4: add(bowl, [0.5, 0, -0.5, 1.5]),
     })
     got = best(fit_studies(b.studies(spark, {STUDY: CAT}), train, cat))
-    assert got["y1"]["candidate"] == "y1" and got["y1"]["sse"] == 0
-    assert got["y2"]["candidate"] == "y2" and got["y2"]["sse"] == 0
-    assert got["y3"]["candidate"] == "y1"
-    assert got["y3"]["sse"] == pytest.approx(9.387958, abs=1e-6)
-    assert got["y3"]["max_dev"] == pytest.approx(2.858880, abs=1e-6)
-    assert got["y4"]["candidate"] == "y1"
-    assert got["y4"]["sse"] == pytest.approx(22.969128, abs=1e-6)
-    assert got["y4"]["max_dev"] == pytest.approx(3.989992, abs=1e-6)
-    assert len(got) == 4 and all(r["max_dev"] >= 0 for r in got.values())
+    found = {s: (r["candidate"], r["sse"], r["max_dev"]) for s, r in got.items()}
+    assert found == {"y1": ("y1", 0, 0), "y2": ("y2", 0, 0), "y3": ("y1", 6, 2), "y4": ("y2", 2.75, 1.5)}
 
 
 def test_sse_tie_goes_to_lower_candidate_number(spark):
@@ -111,15 +108,15 @@ def _flat_catalogue(spark):
 
 
 @pytest.mark.parametrize("xy,expected", [
-    ((1.0, 1.0), ("y1", 0.0)),
-    ((1.0, 1.5), ("y1", 0.5)),
-    ((1.0, 101.0), (None, None)),
-    ((999.0, 1.0), (None, None)),
+    ((2.0, 2.0), ("y1", 0.0)),
+    ((2.0, 1.6), ("y1", 0.4)),
+    ((0.0, -40.0), (None, None)),
+    ((0.5, 0.5), (None, None)),
     ((1.0, 1.7), ("y1", 0.7)),
     ((1.0, 1.71), (None, None)),
     ((0.0, 0.5 * math.sqrt(2)), ("y1", 0.707107)),
 ])
-def test_assignment_fixture(spark, xy, expected):
+def test_assignment_by_hand(spark, xy, expected):
     model = supplied_model(spark, {1: (1, 0.5)})
     got = labels(spark, _flat_catalogue(spark), model, b.points(spark, STUDY, [xy]))
     assert got[1] == expected
@@ -220,3 +217,13 @@ def test_duplicate_and_empty_candidates(spark):
     assert got == {"y10": "y2", "y5": "y3", "y7": "y3"}
     empty = {r["candidate"]: r["n_rows"] for r in empty_candidates(cat).collect()}
     assert empty == {"y6": 3, "y8": 3}
+
+
+def test_duplicate_candidate_with_negative_zero(spark):
+    cat = b.catalogue(spark, CAT, [0.0, 1.0], {1: [0.0, 3.0], 2: [-0.0, 3.0]}, fill=lambda k, x: k + x)
+    assert len(duplicate_candidates(cat).collect()) == 1
+
+
+def test_labels_ignore_blanks_of_any_kind(spark):
+    df = spark.createDataFrame([("\tOptics ",), (" optics",), ("OPTICS\n",)], "team string")
+    assert {r[0] for r in df.select(normalised_label("team")).collect()} == {"optics"}

@@ -44,9 +44,11 @@ def test_partition_replace_leaves_other_studies(spark):
     store = TableStore(spark, tempfile.mkdtemp(prefix="store-"))
     store.replace("test_results", _results(spark, [
         (1, 1, 10, T0, 0.0, 0.0, 0.0, "y1"), (2, 1, 20, T0, 0.0, 0.0, 0.0, "y2")]))
-    store.replace_partitions("test_results", _results(spark, [(1, 1, 11, T0, 5.0, 5.0, None, None)]))
+    store.replace_partition("test_results", 1, _results(spark, [(1, 1, 11, T0, 5.0, 5.0, None, None)]))
     got = sorted((r["study_id"], r["point_id"]) for r in store.read("test_results").collect())
     assert got == [(1, 11), (2, 20)]
+    store.replace_partition("test_results", 1, _results(spark, []))
+    assert [r["point_id"] for r in store.read("test_results").collect()] == [20]
 
 
 def test_ids_match_a_single_window_even_when_groups_are_split(spark):
@@ -61,6 +63,21 @@ def test_ids_match_a_single_window_even_when_groups_are_split(spark):
         assert got.count() == df.count()
 
 
+def test_a_frequent_first_key_is_still_split(spark):
+    df = spark.createDataFrame([(1, 5.0 if v % 10 else 1.0, float(v)) for v in range(600)], "g bigint, a double, b double")
+    got = number_within(df, "g", ["a", "b"], max_group_rows=50)
+    ranked = [(r["a"], r["b"]) for r in sorted(got.collect(), key=lambda r: r["id"])]
+    assert ranked == sorted(ranked) and sorted(r["id"] for r in got.collect()) == list(range(1, 601))
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("_chunk1") and plan.count("_chunk2")
+
+
+def test_ids_take_one_shuffle_without_a_large_group(spark):
+    df = spark.range(100).selectExpr("id % 3 as g", "cast(id as double) as a")
+    plan = number_within(df, "g", ["a"])._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and plan.count("Window") == 1
+
+
 def _deliveries(spark, rows):
     return spark.createDataFrame(rows, "point_id bigint, received_at timestamp, study_id bigint, x double, "
                                        "y double, delta_y double, ideal_func_no string")
@@ -91,3 +108,32 @@ def test_keyed_table_batch_rows_replace_stored_ones(spark):
     table.merge(spark.createDataFrame([(1, T0, 4, 2)], schema))
     rows = sorted((r["study_id"], r["n_points"], r["matched"]) for r in table.read().collect())
     assert rows == [(1, 4, 2), (2, 5, 5)]
+
+
+def _many(n, y):
+    return [(i, T0, 1, 0.0, y, None, None) for i in range(n)]
+
+
+def test_merged_table_keeps_its_bucket_count_and_can_grow(spark):
+    folder = tempfile.mkdtemp(prefix="merge-")
+    PointResults(spark, folder, buckets=4).merge(_deliveries(spark, _many(20, 1.0)))
+    PointResults(spark, folder, buckets=8).merge(_deliveries(spark, _many(20, 1.0)))
+    table = PointResults(spark, folder, buckets=8)
+    assert table.read().count() == 20 and table._manifest()["buckets"] == 4
+    table.max_bucket_bytes = 500
+    table.merge(_deliveries(spark, _many(25, 1.0)))
+    assert table._manifest()["buckets"] > 4
+    assert sorted(r["point_id"] for r in table.read().collect()) == list(range(25))
+
+
+def test_merge_that_stops_before_publishing_changes_nothing(spark, monkeypatch):
+    table = PointResults(spark, tempfile.mkdtemp(prefix="merge-"), buckets=4)
+    table.merge(_deliveries(spark, _many(20, 1.0)))
+    later = [(i, T0 + dt.timedelta(hours=1), 1, 0.0, 2.0, None, None) for i in range(10)]
+    with monkeypatch.context() as patch:
+        patch.setattr(table, "_publish", lambda manifest: (_ for _ in ()).throw(OSError("stopped")))
+        with pytest.raises(OSError):
+            table.merge(_deliveries(spark, later))
+    assert {r["y"] for r in table.read().collect()} == {1.0}
+    table.merge(_deliveries(spark, later))
+    assert sorted(r["y"] for r in table.read().collect()) == [1.0] * 10 + [2.0] * 10
