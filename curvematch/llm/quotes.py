@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curvematch.session import checkpoint_root
+
 MARKS = r"^(?:[ \t]*>)+[ \t]?"
 
 
@@ -38,14 +40,17 @@ def conversations(messages: DataFrame) -> DataFrame:
     quotes is not the last of a conversation.  Null and blank messages, and messages with quotes
     only, have no conversation of their own; repeated rows count once.
     """
+    checkpoint_root(messages.sparkSession)
     parsed = messages.select("message_id", "text").where("message_id is not null and text is not null").distinct()
-    passages = parsed.select("message_id", F.xxhash64("text").alias("copy"), F.inline(_passages("text"))).withColumn(
-        "digest", _digest("passage"))
+    parsed = parsed.withColumn("copy", F.xxhash64("text"))
+    cut = lambda rows: rows.select("message_id", "copy", F.inline(_passages("text"))).withColumn("digest", _digest("passage"))
+    # digests alone decide who quotes whom; texts are cut again for the last messages only
+    passages = cut(parsed).drop("passage").checkpoint()
     written = passages.where("level = 0").groupBy("digest").agg(F.min("message_id").alias("source_id"))
     quoted = passages.where("level > 0").select("digest").distinct()
     last = passages.where("level = 0").join(quoted, "digest", "left_anti").select("message_id", "copy")
     # every level is joined by itself, so a chain of any length takes one join
-    turns = passages.join(last, ["message_id", "copy"], "left_semi").join(written, "digest", "left")
+    turns = cut(parsed.join(last, ["message_id", "copy"], "left_semi")).join(written, "digest", "left")
     own = F.when(F.col("level") == 0, F.col("message_id")).otherwise(F.col("source_id"))
     order = F.struct((-F.col("level")).alias("order"), own.alias("message_id"), F.col("passage").alias("text"))
     found = turns.groupBy("message_id", "copy").agg(F.array_sort(F.collect_list(order)).alias("turns"))
