@@ -30,6 +30,8 @@ from curvematch.operators.joins import Materialized, lookup_join, materialize
 from curvematch.sources.tables import CANDIDATES, SERIES
 
 _N = len(SERIES)
+# Series of one catalogue that meet the catalogue's rows in one task.
+SERIES_PER_PART = 10_000
 
 
 def _catalogue_lookup(catalogue: DataFrame) -> DataFrame:
@@ -140,14 +142,23 @@ def within_tolerance(devs: DataFrame) -> DataFrame:
     )
 
 
-def tolerance_bands(fit: Fit, factor: float = SQRT2) -> DataFrame:
-    """Per series with a chosen candidate and per catalogue x where it is usable: y_hat, tolerance."""
+def tolerance_bands(fit: Fit, factor: float = SQRT2, series_per_part: int = SERIES_PER_PART) -> DataFrame:
+    """Per series with a chosen candidate and per catalogue x where it is usable: y_hat, tolerance.
+
+    The series of a popular catalogue are dealt into parts, each joined to its
+    own copy of the catalogue's rows, so they do not all meet in one task.
+    """
     chosen = fit.chosen_pairs().select(
         "study_id", "series", "catalogue_id", "cand_no",
         (F.col("max_dev") * F.lit(factor)).alias("tolerance"),
     )
-    cat = _catalogue_lookup(fit.inputs.catalogue)
-    joined = lookup_join(cat, chosen, "catalogue_id")
+    parts = chosen.groupBy("catalogue_id").agg(
+        F.ceil(F.count(F.lit(1)) / series_per_part).cast("int").alias("_parts"))
+    chosen = lookup_join(chosen, parts, "catalogue_id").withColumn(
+        "_part", F.pmod(F.xxhash64("study_id"), F.col("_parts")).cast("int")).drop("_parts")
+    cat = lookup_join(_catalogue_lookup(fit.inputs.catalogue), parts, "catalogue_id").withColumn(
+        "_part", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))).drop("_parts")
+    joined = lookup_join(cat, chosen, ["catalogue_id", "_part"])
     y_hat = _pick(F.col("_vals"), F.col("cand_no"))
     return joined.select(
         "study_id", "series", curve_name(F.col("cand_no")).alias("candidate"),

@@ -32,9 +32,9 @@ from curvematch.functions.columns import SQRT2, curve_name, pick_value
 from curvematch.operators.joins import Materialized, lookup_join, materialize
 from curvematch.operators.validation import (
     catalogue_table,
-    catalogue_validation,
+    check_catalogues,
+    check_studies,
     training_table,
-    training_validation,
 )
 from curvematch.sources.tables import CANDIDATES, SERIES
 
@@ -46,6 +46,7 @@ class FitInputs:
     links:     study_id, catalogue_id   (accepted studies only)
     catalogue: catalogue_id, x, y1..y50 (accepted catalogues, usable x, NaN -> NULL)
     study_ids: study_id, catalogue_id   (every study the report must cover)
+    catalogue_checks, study_checks: the validation results these were chosen by
     """
 
     training: DataFrame
@@ -54,28 +55,31 @@ class FitInputs:
     study_ids: DataFrame
     catalogue_rows: int | None = None
     links_rows: int | None = None
+    catalogue_checks: DataFrame | None = None
+    study_checks: DataFrame | None = None
 
 
 def prepare_inputs(studies: DataFrame, training_series: DataFrame,
                    ideal_curves: DataFrame) -> FitInputs:
     """Validate the study tables and keep what a fit may use.
 
-    The per-catalogue and per-study checks (one row per owner) are
-    checkpointed once and then serve every branch that filters by them.
+    Both curve tables are read and de-duplicated once; the per-catalogue and
+    per-study checks (one row per owner) and the fit's own rows follow from that.
     """
-    cat_checks = materialize(catalogue_validation(ideal_curves))
-    study_checks = materialize(
-        training_validation(studies, training_series, ideal_curves, cat_checks.df))
+    curves, series = catalogue_table(ideal_curves).saved(), training_table(training_series).saved()
+    cat_checks = materialize(check_catalogues(curves))
+    study_checks = materialize(check_studies(studies, series, cat_checks.df))
     accepted = study_checks.df.where("accepted").select("study_id")
-    training = training_table(training_series).usable_rows(accepted, study_checks.rows)
+    training = series.usable_rows(accepted, study_checks.rows)
     cats_ok = cat_checks.df.where("accepted").select("catalogue_id")
-    catalogue = catalogue_table(ideal_curves).usable_rows(cats_ok, cat_checks.rows)
+    catalogue = curves.usable_rows(cats_ok, cat_checks.rows)
     links = lookup_join(studies.select("study_id", "catalogue_id"), accepted, "study_id",
                         "left_semi", lookup_rows=study_checks.rows)
     study_ids = study_checks.df.select("study_id")
     study_ids = lookup_join(study_ids, studies.select("study_id", "catalogue_id"), "study_id", "left")
     saved = materialize(catalogue)
-    return FitInputs(training, links, saved.df, study_ids, saved.rows, study_checks.rows)
+    return FitInputs(training, links, saved.df, study_ids, saved.rows, study_checks.rows,
+                     cat_checks.df, study_checks.df)
 
 
 def _aligned(inputs: FitInputs) -> DataFrame:

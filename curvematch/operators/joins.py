@@ -1,7 +1,7 @@
 """Joins of a large fact side against a keyed lookup side.
 
 The lookup side (one row per key: a study's model, a catalogue row, a status
-flag) is broadcast only after its row count has been checked against a bound;
+flag) is broadcast only after its size (exact row count times row width) has been checked against a bound;
 above the bound the join shuffles both sides and adaptive execution splits
 partitions of a hot key on the large side (``spark.sql.adaptive.skewJoin``),
 since a one-row-per-key lookup side never needs splitting itself.
@@ -11,12 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Row bound below which a lookup side is broadcast.  Lookup rows here are at
-# most a few hundred bytes wide, so the bound keeps a broadcast under ~200 MB.
-# A session can lower or raise it with the setting below.
-MAX_BROADCAST_ROWS = 1_000_000
-BROADCAST_ROWS_CONF = "curvematch.maxBroadcastRows"
+from curvematch.sources.tables import CANDIDATES
+
+# Size up to which a lookup side is broadcast.  A session can lower or raise it with the setting below.
+MAX_BROADCAST_BYTES = 200_000_000
+BROADCAST_BYTES_CONF = "curvematch.maxBroadcastBytes"
 
 
 class Materialized:
@@ -45,14 +46,22 @@ def materialize(df: DataFrame, rows_bound: int | None = None) -> Materialized:
 
 
 def broadcast_bound(df: DataFrame) -> int:
-    """The session's row bound for broadcasting a lookup side."""
-    configured = df.sparkSession.conf.get(BROADCAST_ROWS_CONF, None)
-    return int(configured) if configured is not None else MAX_BROADCAST_ROWS
+    """The session's size bound for broadcasting a lookup side, in bytes."""
+    configured = df.sparkSession.conf.get(BROADCAST_BYTES_CONF, None)
+    return int(configured) if configured is not None else MAX_BROADCAST_BYTES
+
+
+def row_bytes(df: DataFrame) -> int:
+    """Bytes of one row in a broadcast table: a word for each value and a few for the hash table.
+
+    Arrays hold one value for each candidate; strings (curve names, statuses) are short.
+    """
+    words = {T.ArrayType: len(CANDIDATES) + 3, T.StringType: 4}
+    return 8 * (4 + sum(words.get(type(f.dataType), 1) for f in df.schema.fields))
 
 
 def lookup_join(big: DataFrame, lookup: DataFrame, on, how: str = "inner",
-                lookup_rows: int | None = None,
-                max_broadcast_rows: int | None = None) -> DataFrame:
+                lookup_rows: int | None = None) -> DataFrame:
     """Join ``big`` to a lookup side, broadcasting it only when its size is proven small.
 
     ``lookup_rows`` is the known row count of a materialized lookup side.
@@ -60,8 +69,7 @@ def lookup_join(big: DataFrame, lookup: DataFrame, on, how: str = "inner",
     the lookup side's shuffle output at run time and broadcasts it only when
     that measured size is under ``spark.sql.adaptive.autoBroadcastJoinThreshold``.
     """
-    bound = broadcast_bound(big) if max_broadcast_rows is None else max_broadcast_rows
-    if lookup_rows is not None and lookup_rows <= bound:
+    if lookup_rows is not None and lookup_rows * row_bytes(lookup) <= broadcast_bound(big):
         return big.join(F.broadcast(lookup), on, how)
     return big.join(lookup, on, how)
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from curvematch.functions.columns import curve_name, is_missing, nan_to_null
 from curvematch.operators.joins import lookup_join
+from curvematch.session import checkpoint_root
 from curvematch.sources.tables import CANDIDATES, SERIES
 
 
@@ -37,6 +38,12 @@ class CurveTable:
         cols = [self.owner, "x", *self.values]
         return self.rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("n_copies"))
 
+    def saved(self) -> CurveTable:
+        """Checkpoint the distinct rows, so that checks and fits share one pass over the table."""
+        checkpoint_root(self.rows.sparkSession)
+        self.distinct_rows = self.distinct_rows.checkpoint()
+        return self
+
     @cached_property
     def per_x(self) -> DataFrame:
         """One row per (owner, x): distinct versions and all rows carrying it."""
@@ -78,8 +85,12 @@ def training_table(training_series: DataFrame) -> CurveTable:
 
 def catalogue_validation(ideal_curves: DataFrame) -> DataFrame:
     """Per catalogue: row counts, repeats, missing x, conflicts and acceptance."""
-    checks = catalogue_table(ideal_curves).checks
-    return checks.select(
+    return check_catalogues(catalogue_table(ideal_curves))
+
+
+def check_catalogues(catalogues: CurveTable) -> DataFrame:
+    """:func:`catalogue_validation` of an already built table."""
+    return catalogues.checks.select(
         "catalogue_id", "n_rows", "n_repeats", "n_null_x", "n_conflicts",
         (F.col("n_conflicts") == 0).alias("accepted"),
     )
@@ -91,15 +102,16 @@ def accepted_catalogues(ideal_curves: DataFrame) -> DataFrame:
 
 
 def training_validation(studies: DataFrame, training_series: DataFrame,
-                        ideal_curves: DataFrame, catalogue_checks: DataFrame | None = None) -> DataFrame:
-    """Per study in training_series: row checks, catalogue link check, acceptance.
+                        ideal_curves: DataFrame) -> DataFrame:
+    """Per study in training_series: row checks, catalogue link check, acceptance."""
+    return check_studies(studies, training_table(training_series), catalogue_validation(ideal_curves))
 
-    ``catalogue_checks`` may pass an already computed :func:`catalogue_validation`.
-    """
-    checks = training_table(training_series).checks
+
+def check_studies(studies: DataFrame, training: CurveTable, catalogue_checks: DataFrame) -> DataFrame:
+    """:func:`training_validation` from an already built table and the catalogues' checks."""
+    checks = training.checks
     links = studies.select("study_id", "catalogue_id")
-    cats = catalogue_validation(ideal_curves) if catalogue_checks is None else catalogue_checks
-    ok_cats = cats.where("accepted").select("catalogue_id")
+    ok_cats = catalogue_checks.where("accepted").select("catalogue_id")
     ok_links = links.join(ok_cats, "catalogue_id", "left_semi") \
         .select("study_id", F.lit(True).alias("catalogue_ok"))
     out = lookup_join(checks, ok_links, "study_id", "left")

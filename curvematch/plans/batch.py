@@ -19,11 +19,7 @@ from curvematch.operators.fit import Fit, FitInputs, fit_inputs, prepare_inputs
 from curvematch.operators.joins import Materialized, materialize
 from curvematch.operators.numbering import number_within
 from curvematch.operators.reports import match_summary
-from curvematch.operators.validation import (
-    catalogue_validation,
-    rejected_rows,
-    training_validation,
-)
+from curvematch.operators.validation import rejected_rows
 from curvematch.plans.pipeline import ASSIGNMENT_COLUMNS, StudyRun
 from curvematch.sources.storage import TableStore
 from curvematch.sources.tables import CANDIDATES, SERIES, load_tables
@@ -69,8 +65,8 @@ def fit_and_assign_run(spark: SparkSession, input_folder: str, output_root: str,
     """
     tables = load_tables(spark, input_folder)
     store = TableStore(spark, output_root)
-    cat_checks = catalogue_validation(tables.ideal_curves)
-    study_checks = training_validation(tables.studies, tables.training_series, tables.ideal_curves)
+    run = StudyRun(tables, factor)
+    cat_checks, study_checks = run.inputs.catalogue_checks, run.inputs.study_checks
     store.write_plain("catalogue_validation", cat_checks)
     store.write_plain("training_validation", study_checks)
     store.write_plain("rejected_catalogue_rows",
@@ -79,7 +75,6 @@ def fit_and_assign_run(spark: SparkSession, input_folder: str, output_root: str,
                       rejected_rows(tables.training_series, study_checks, "study_id"))
     store.replace("training_data", training_data_rows(tables.training_series))
     store.replace("ideal_functions", ideal_function_rows(tables.ideal_curves))
-    run = StudyRun(tables, factor)
     store.write_plain("model", run.fit.best_fit())
     store.replace("test_results", numbered_results(run.assignments()))
     results = store.read("test_results")
@@ -160,7 +155,7 @@ class SubmissionRun:
 
 
 def prepare_submissions(uploads: DataFrame, upload_lines: DataFrame) -> SubmissionRun:
-    parsed = parse_uploads(uploads, upload_lines).settle()
+    parsed = parse_uploads(uploads, upload_lines).settle(with_lines=True)
     quarantine = materialize(submission_quarantine(parsed)).df
     ok = quarantine.where(F.col("status") == "ok").select("submission_id")
     return SubmissionRun(parsed, quarantine, ok, submission_fit_inputs(parsed, ok))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from curvematch.functions.columns import SQRT2
 from curvematch.operators.assign import label_points, with_bands
-from curvematch.operators.fit import Fit, fit_studies
+from curvematch.operators.fit import Fit, FitInputs, fit_inputs, prepare_inputs
 from curvematch.operators.joins import Materialized
 from curvematch.sources.tables import StudyTables
 
@@ -29,9 +29,13 @@ class StudyRun:
         self.factor = factor
 
     @cached_property
-    def fit(self) -> Fit:
+    def inputs(self) -> FitInputs:
         t = self.tables
-        return fit_studies(t.studies, t.training_series, t.ideal_curves)
+        return prepare_inputs(t.studies, t.training_series, t.ideal_curves)
+
+    @cached_property
+    def fit(self) -> Fit:
+        return fit_inputs(self.inputs)
 
     @cached_property
     def model(self) -> Materialized:

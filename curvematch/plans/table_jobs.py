@@ -412,14 +412,15 @@ def fit_and_assign_run(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sql_query(spark: SparkSession, folder: str, sql: str | None = None) -> DataFrame:
-    """Run SQL over the stored training_data, ideal_functions and test_results tables.
+    """Run the batch job, then SQL over its stored training_data, ideal_functions and test_results.
+
+    Tables that are stored already are queried with :meth:`TableStore.sql`.
 
     Without ``sql``, reports per study the stored training rows, the matched
     points and the share of catalogue rows its fit used.
     """
     result = batch.fit_and_assign_run(spark, folder, fresh_dir(spark, "sql-query"))
-    result.store.register_views(["training_data", "ideal_functions", "test_results"])
-    return spark.sql(sql or STUDY_OVERVIEW_SQL)
+    return result.store.sql(sql or STUDY_OVERVIEW_SQL)
 
 
 # Example query over the stored tables: per study, training rows and match counts.

@@ -131,6 +131,11 @@ class TableStore:
             if self.location(name) is not None:
                 self.read(name).createOrReplaceTempView(name)
 
+    def sql(self, query: str) -> DataFrame:
+        """Run Spark SQL over the tables stored here earlier; nothing is computed anew."""
+        self.register_views()
+        return self.spark.sql(query)
+
     def write_plain(self, name: str, df: DataFrame, partition_by: str | None = None) -> str:
         """Write a table without a fixed schema (quarantine, summaries) as a new version."""
         version = f"v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"

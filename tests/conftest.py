@@ -35,7 +35,6 @@ def spark() -> SparkSession:
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
             "curvematch.reuseFits": "true",
-            "curvematch.reuseFits": "true",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

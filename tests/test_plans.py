@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from curvematch.operators.assign import tolerance_bands
+from curvematch.operators.fit import fit_studies
+from curvematch.operators.joins import MAX_BROADCAST_BYTES, lookup_join, row_bytes
 from curvematch.plans.pipeline import StudyRun
 from curvematch.plans import table_jobs as jobs
 from curvematch.sources.tables import load_tables
+from tests import builders as b
 
 
 def _plan(df) -> str:
@@ -54,7 +60,7 @@ def test_shuffle_path_above_the_broadcast_bound_gives_the_same_labels(spark, sf0
     run = StudyRun(load_tables(spark, sf0001))
     broadcast = run.assignments()
     expected = broadcast.collect()
-    keys = ["curvematch.maxBroadcastRows", "spark.sql.autoBroadcastJoinThreshold",
+    keys = ["curvematch.maxBroadcastBytes", "spark.sql.autoBroadcastJoinThreshold",
             "spark.sql.adaptive.autoBroadcastJoinThreshold"]
     old = {k: spark.conf.get(k, None) for k in keys}
     try:
@@ -71,3 +77,31 @@ def test_shuffle_path_above_the_broadcast_bound_gives_the_same_labels(spark, sf0
             else:
                 spark.conf.set(k, v)
     assert sorted(repr(tuple(r)) for r in got) == sorted(repr(tuple(r)) for r in expected)
+
+
+def test_series_of_one_catalogue_spread_over_tasks(spark):
+    xs, ids = [0.0, 1.0, 2.0], range(1, 41)
+    series = b.training(spark, 1, xs, {1: xs}).drop("study_id")
+    training = series.crossJoin(spark.createDataFrame([(i,) for i in ids], "study_id long"))
+    fit = fit_studies(b.studies(spark, dict.fromkeys(ids, 7)), training, b.catalogue(spark, 7, xs, {1: xs, 2: [5.0, 5.0, 5.0]}))
+    changed = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    old = {k: spark.conf.get(k) for k in changed}
+    try:
+        for k, v in changed.items():
+            spark.conf.set(k, v)
+        rows = tolerance_bands(fit, series_per_part=2).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+    assert sorted((r.study_id, r.x, r.y_hat) for r in rows) == [(i, x, x) for i in ids for x in xs]
+    assert len({r.task for r in rows}) > 1
+
+
+def test_broadcasts_are_decided_by_bytes(spark):
+    big = spark.range(10).withColumnRenamed("id", "catalogue_id")
+    wide = b.catalogue(spark, 7, [0.0], {})
+    limit = MAX_BROADCAST_BYTES // row_bytes(wide)
+    assert limit < 500_000
+    hinted = lambda rows: "rightHint" in lookup_join(
+        big, wide, "catalogue_id", lookup_rows=rows)._jdf.queryExecution().optimizedPlan().toString()
+    assert hinted(limit) and not hinted(limit + 1)

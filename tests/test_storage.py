@@ -137,3 +137,11 @@ def test_merge_that_stops_before_publishing_changes_nothing(spark, monkeypatch):
     assert {r["y"] for r in table.read().collect()} == {1.0}
     table.merge(_deliveries(spark, later))
     assert sorted(r["y"] for r in table.read().collect()) == [1.0] * 10 + [2.0] * 10
+
+
+def test_sql_reads_what_was_stored_earlier(spark):
+    root = tempfile.mkdtemp(prefix="store-")
+    TableStore(spark, root).replace("test_results", _results(
+        spark, [(1, 1, 10, T0, 0.0, 0.0, 0.0, "y1"), (1, 2, 11, T0, 0.0, 9.0, None, None), (2, 1, 12, T0, 0.0, 0.0, 0.5, "y3")]))
+    got = TableStore(spark, root).sql("SELECT study_id, COUNT(ideal_func_no) FROM test_results GROUP BY study_id")
+    assert sorted(map(tuple, got.collect())) == [(1, 1), (2, 1)]
