@@ -60,12 +60,17 @@ def catalogue_grid(ideal_curves: DataFrame) -> Materialized:
     )
 
 
-def off_grid_points(studies: DataFrame, ideal_curves: DataFrame, test_points: DataFrame) -> DataFrame:
-    """Per (study_id, x): points whose x is on no row of their study's catalogue."""
+def off_grid_rows(studies: DataFrame, ideal_curves: DataFrame, test_points: DataFrame) -> DataFrame:
+    """Points whose x is on no row of their study's catalogue; studies without a catalogue have none."""
     grid = catalogue_grid(ideal_curves)
     present = ideal_curves.select("catalogue_id").distinct()
     links = studies.select("study_id", "catalogue_id").join(present, "catalogue_id", "left_semi")
-    pts = test_points.where(~is_missing("x")).select("study_id", "x")
-    pts = pts.join(links, "study_id")
+    pts = test_points.where(~is_missing("x")).join(links, "study_id")
     off = lookup_join(pts, grid.df, ["catalogue_id", "x"], "left_anti", lookup_rows=grid.rows)
+    return off.select(*test_points.columns)
+
+
+def off_grid_points(studies: DataFrame, ideal_curves: DataFrame, test_points: DataFrame) -> DataFrame:
+    """Per (study_id, x): points whose x is on no row of their study's catalogue."""
+    off = off_grid_rows(studies, ideal_curves, test_points.select("study_id", "x"))
     return off.groupBy("study_id", "x").agg(F.count(F.lit(1)).alias("n_points"))

@@ -116,6 +116,12 @@ class TableStore:
         bound = bind_by_name(df, SCHEMAS[name])
         bound.where(F.col(part) == value).drop(part).write.mode("overwrite").parquet(f"{current}/{part}={value}")
 
+    def replace_partitions(self, name: str, df: DataFrame) -> None:
+        """Put the rows of ``df`` in place of the partitions they belong to; all other partitions stay."""
+        bound = bind_by_name(df, SCHEMAS[name])
+        bound.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            PARTITION_COLUMNS[name]).parquet(self.location(name))
+
     def read(self, name: str) -> DataFrame:
         """The current rows of ``name`` in the table's schema."""
         current = self.location(name)

@@ -1,7 +1,8 @@
 """The study tables and their column layout.
 
 A folder holds one Parquet dataset per table: ``studies``, ``ideal_curves``,
-``training_series``, ``test_points``, ``uploads`` and ``upload_lines``.
+``training_series``, ``training_changes``, ``fit_runs``, ``test_points``, ``uploads``
+and ``upload_lines``.
 Reads are lazy, so Catalyst prunes columns and pushes filters into the scan
 of whichever query uses them.
 """
@@ -23,6 +24,8 @@ TABLE_NAMES = (
     "studies",
     "ideal_curves",
     "training_series",
+    "training_changes",
+    "fit_runs",
     "test_points",
     "uploads",
     "upload_lines",
@@ -57,6 +60,14 @@ class StudyTables:
     def training_series(self) -> DataFrame:
         return read_table(self.spark, self.folder, "training_series")
 
+    @property
+    def training_changes(self) -> DataFrame:
+        return read_table(self.spark, self.folder, "training_changes")
+
+    @property
+    def fit_runs(self) -> DataFrame:
+        return read_table(self.spark, self.folder, "fit_runs")
+
     @property
     def test_points(self) -> DataFrame:
         return read_table(self.spark, self.folder, "test_points")
