@@ -14,7 +14,8 @@ from pyspark.sql import SparkSession
 
 from curvematch.session import build_session
 
-TABLES = ["studies", "ideal_curves", "training_series", "test_points", "uploads", "upload_lines"]
+TABLES = ["studies", "ideal_curves", "training_series", "training_changes", "fit_runs", "test_points", "uploads",
+          "upload_lines"]
 
 
 def data_root() -> str:
