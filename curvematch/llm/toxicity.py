@@ -27,6 +27,8 @@ STEMS = (4, 5, 6)
 LETTERS = np.zeros(256, bool)
 LETTERS[65:91] = LETTERS[97:123] = LETTERS[128:] = True
 SPAN_PROBABILITY = 0.5
+#: Words below this chance say nothing about a document; their sum would only grow with its length.
+EVIDENCE_PROBABILITY = 0.1
 START_WEIGHT = -1.5
 #: A feature of this share of toxic documents and of no other counts as toxic even if others explain them.
 COMMON_SHARE = 0.1
@@ -126,8 +128,9 @@ def _explaining_features(ids: np.ndarray, doc: np.ndarray, toxic: np.ndarray, le
 
 
 def _document_evidence(probability: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Log of the expected weight of toxic words in each text (a noisy-or); very low without words."""
-    surprise = np.concatenate(([0.0], np.cumsum(-np.log1p(-np.minimum(probability, 1 - 1e-12)))))
+    """Log of the expected weight of likely toxic words in each text (a noisy-or); very low without any."""
+    likely = np.where(probability >= EVIDENCE_PROBABILITY, probability, 0.0)
+    surprise = np.concatenate(([0.0], np.cumsum(-np.log1p(-np.minimum(likely, 1 - 1e-12)))))
     return np.log(np.maximum(surprise[first[1:]] - surprise[first[:-1]], 0.0) + 1e-6)
 
 
