@@ -7,6 +7,9 @@ Folders hold ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +17,7 @@ from curvematch.llm import labelled, language, quality
 from curvematch.llm.decontaminate import contained_items
 from curvematch.llm.jaccard_join import Rule, link_documents
 from curvematch.llm.mixing import mix_sources
+from curvematch.llm.packing import binary_sequences
 from curvematch.llm.passages import repeated_passages
 from curvematch.llm.secret_scan import PATTERNS, find_secrets
 from curvematch.llm.toxicity import score, train
@@ -96,3 +100,13 @@ def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
 def vector_links(spark: SparkSession, folder: str) -> DataFrame:
     """Vectors linked by a cosine of 0.9 or more."""
     return link_vectors(read(spark, folder, "embeddings"))
+
+
+def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Where every piece of every document lies in sequences of at most 4096 tokens, with a checksum of its ids.
+
+    ``tokenizers`` is the folder of tokenizer files, by default the one that TOKENIZER_DIR names.
+    """
+    tokenizer = Path(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text()
+    return binary_sequences(read(spark, folder, "documents"), tokenizer).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", F.lit(0).cast("long").alias("offset"))
