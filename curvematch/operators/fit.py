@@ -82,7 +82,7 @@ def prepare_inputs(studies: DataFrame, training_series: DataFrame,
                      cat_checks.df, study_checks.df)
 
 
-def _aligned(inputs: FitInputs) -> DataFrame:
+def aligned_rows(inputs: FitInputs) -> DataFrame:
     """One row per (study, x) present in both the training rows and the catalogue."""
     training = inputs.training.select(
         "study_id", "x", *[F.col(s).alias(f"_s{j}") for j, s in enumerate(SERIES, 1)]
@@ -126,7 +126,7 @@ def score_series(inputs: FitInputs) -> DataFrame:
     (study, series) computes the 50 pairs' SSE, largest deviation and
     overlap.
     """
-    aligned = _aligned(inputs)
+    aligned = aligned_rows(inputs)
     stacked = aligned.select(
         "study_id", "catalogue_id",
         F.inline(F.array(*[
@@ -265,7 +265,7 @@ def fit_studies(studies: DataFrame, training_series: DataFrame, ideal_curves: Da
 
 def aligned_residuals(inputs: FitInputs) -> DataFrame:
     """One row per paired (study, series, candidate, x) with series minus candidate."""
-    aligned = _aligned(inputs)
+    aligned = aligned_rows(inputs)
     cells = []
     for j, s in enumerate(SERIES, 1):
         for k, c in enumerate(CANDIDATES, 1):
@@ -281,7 +281,7 @@ def aligned_residuals(inputs: FitInputs) -> DataFrame:
 
 def chosen_residuals(fit: Fit) -> DataFrame:
     """Residuals of every series against its chosen candidate only, with max_dev."""
-    aligned = _aligned(fit.inputs)
+    aligned = aligned_rows(fit.inputs)
     chosen = fit.model(1.0)
     joined = lookup_join(aligned, chosen.df.drop("catalogue_id"), "study_id", lookup_rows=chosen.rows)
     values = F.array(*[F.col(f"_c{k}") for k in range(1, len(CANDIDATES) + 1)])

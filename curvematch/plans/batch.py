@@ -7,6 +7,7 @@ instead of appending to them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -20,7 +21,7 @@ from curvematch.operators.joins import Materialized, materialize
 from curvematch.operators.numbering import number_within
 from curvematch.operators.reports import match_summary
 from curvematch.operators.validation import rejected_rows
-from curvematch.plans.pipeline import ASSIGNMENT_COLUMNS, StudyRun
+from curvematch.plans.pipeline import StudyRun
 from curvematch.sources.storage import TableStore
 from curvematch.sources.tables import CANDIDATES, SERIES, load_tables
 from curvematch.sources.uploads import ParsedUploads, parse_uploads, submission_quarantine
@@ -28,11 +29,14 @@ from curvematch.sources.uploads import ParsedUploads, parse_uploads, submission_
 RESULT_ORDER = ["received_at", "point_id"]
 
 
-def numbered_results(assignments: DataFrame) -> DataFrame:
-    """test_results rows: per-study ids from 1 by received_at, then point_id."""
-    return number_within(assignments, "study_id", RESULT_ORDER).select(
-        "study_id", "id", "point_id", "received_at", "x", "y", "delta_y", "ideal_func_no"
-    )
+def numbered_results(points: DataFrame, label: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """test_results rows: labelled points with per-study ids from 1 by received_at, then point_id.
+
+    Points are numbered before they are labelled: numbering may read its input
+    more than once, and so each point is still labelled once for each write.
+    """
+    rows = number_within(points.select("study_id", "point_id", "received_at", "x", "y"), "study_id", RESULT_ORDER)
+    return label(rows).select("study_id", "id", "point_id", "received_at", "x", "y", "delta_y", "ideal_func_no")
 
 
 def training_data_rows(training_series: DataFrame) -> DataFrame:
@@ -76,7 +80,7 @@ def fit_and_assign_run(spark: SparkSession, input_folder: str, output_root: str,
     store.replace("training_data", training_data_rows(tables.training_series))
     store.replace("ideal_functions", ideal_function_rows(tables.ideal_curves))
     store.write_plain("model", run.fit.best_fit())
-    store.replace("test_results", numbered_results(run.assignments()))
+    store.replace("test_results", numbered_results(tables.test_points, run.labelled))
     results = store.read("test_results")
     summary = match_summary(results)
     store.write_plain("match_summary", summary)
@@ -102,8 +106,7 @@ def study_partition_replace(spark: SparkSession, input_folder: str, output_root:
     fit = fit_inputs(inputs)
     model = fit.model(factor)
     catalogue = Materialized(inputs.catalogue, inputs.catalogue_rows)
-    labelled = label_points(tables.test_points.where(one), model, catalogue)
-    rows = numbered_results(labelled.select(*ASSIGNMENT_COLUMNS))
+    rows = numbered_results(tables.test_points.where(one), lambda points: label_points(points, model, catalogue))
     store.replace_partition("test_results", study_id, rows)
     return store.read("test_results").where(one)
 

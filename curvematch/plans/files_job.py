@@ -47,7 +47,6 @@ def run_files(spark: SparkSession, train_path: str, ideal_path: str, test_path:
         F.monotonically_increasing_id().alias("point_id"), F.lit(STUDY_ID).cast("bigint").alias("study_id"),
         "x", "y", F.current_timestamp().alias("received_at"),
     )
-    labelled = label_points(points, fit.model(factor),
-                            Materialized(fit.inputs.catalogue, fit.inputs.catalogue_rows))
-    store.replace("test_results", numbered_results(labelled))
+    catalogue = Materialized(fit.inputs.catalogue, fit.inputs.catalogue_rows)
+    store.replace("test_results", numbered_results(points, lambda rows: label_points(rows, fit.model(factor), catalogue)))
     return FilesResult(store, fit, match_summary(store.read("test_results")))

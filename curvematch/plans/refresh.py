@@ -61,8 +61,8 @@ def refresh_training(spark: SparkSession, input_folder: str, output_root: str, f
         "model": fit.best_fit(),
     }.items():
         store.write_plain(name, _of(store.read_plain(name), touched, "left_anti").unionByName(rows))
-    labelled = _labels(_of(tables.test_points, touched), fit, factor).select(*ASSIGNMENT_COLUMNS)
-    store.replace_partitions("test_results", batch.numbered_results(labelled))
+    store.replace_partitions("test_results", batch.numbered_results(
+        _of(tables.test_points, touched), lambda points: _labels(points, fit, factor)))
     results = store.read("test_results")
     store.write_plain("match_summary", match_summary(results))
     return results

@@ -387,7 +387,7 @@ def table_replace(spark: SparkSession, folder: str) -> DataFrame:
     """Store labelled points as test_results twice (second write with reordered columns); read back."""
     run = _run(spark, folder)
     store = TableStore(spark, fresh_dir(spark, "table-replace"))
-    rows = batch.numbered_results(run.assignments())
+    rows = batch.numbered_results(run.tables.test_points, run.labelled)
     store.replace("test_results", rows)
     reordered = rows.select(*reversed(rows.columns))
     store.replace("test_results", reordered)
@@ -440,7 +440,7 @@ def results_folder_write(spark: SparkSession, folder: str) -> DataFrame:
     """Write test_results partitioned by study twice into one folder; read the current version back."""
     run = _run(spark, folder)
     store = TableStore(spark, fresh_dir(spark, "results-folder"))
-    rows = batch.numbered_results(run.assignments())
+    rows = batch.numbered_results(run.tables.test_points, run.labelled)
     store.replace("test_results", rows)
     store.replace("test_results", rows)
     return store.read("test_results")

@@ -48,7 +48,7 @@ def test_refresh_equals_a_whole_run_over_corrected_rows(spark, sf0001, tmp_path)
         studies, ideal_curves, test_points = t.studies, t.ideal_curves, t.test_points
         training_series = changes.corrected_training(t.training_series, changes.latest_changes(t.training_changes))
 
-    assert_same_rows(batch.numbered_results(StudyRun(Corrected).assignments()), once)
+    assert_same_rows(batch.numbered_results(t.test_points, StudyRun(Corrected).labelled), once)
     assert_same_rows(refresh.refresh_training(spark, sf0001, out), once)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from curvematch.operators.assign import tolerance_bands
 from curvematch.operators.fit import fit_studies
 from curvematch.operators.joins import MAX_BROADCAST_BYTES, lookup_join, row_bytes
+from curvematch.plans.batch import numbered_results
 from curvematch.plans.pipeline import StudyRun
 from curvematch.plans import table_jobs as jobs
 from curvematch.sources.tables import load_tables
@@ -26,6 +27,13 @@ def test_labelling_broadcasts_lookups_and_never_shuffles_points(spark, sf0001):
         assert marker not in plan
 
 
+def test_numbered_results_label_each_point_once(spark, sf0001):
+    run = StudyRun(load_tables(spark, sf0001))
+    calls = []
+    plan = _plan(numbered_results(run.tables.test_points, lambda rows: calls.append(rows) or run.labelled(rows)))
+    assert len(calls) == 1 and plan.count("test_points.parquet") == 1 and plan.count("BroadcastHashJoin") == 2
+
+
 def test_reports_have_no_python_or_cross_products(spark, sf0001):
     for job in (jobs.sse_scores, jobs.study_match_summary, jobs.tolerance_factor_sweep,
                 jobs.point_quarantine, jobs.csv_scan, jobs.submission_quarantine):
