@@ -8,14 +8,13 @@ study is worked on in one piece, and it has as many rows as its grid.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curvematch.functions.columns import is_finite
+from curvematch.operators.by_owner import map_owners, matrix
 from curvematch.operators.fit import FitInputs, aligned_rows
 from curvematch.operators.joins import lookup_join
 from curvematch.sources.tables import CANDIDATES, SERIES
@@ -87,35 +86,8 @@ def curve_switches(inputs: FitInputs, price: float = CUT_PRICE) -> DataFrame:
         "study_id", "x", F.array(*[F.when(is_finite(f"_s{j}"), F.col(f"_s{j}")).otherwise(missing) for j in range(1, len(SERIES) + 1)]).alias("y"),
         F.array(*[F.coalesce(f"_c{k}", missing) for k in range(1, len(CANDIDATES) + 1)]).alias("values"), "usable")
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-
-        def done(table: pa.Table) -> list[tuple]:
-            column = lambda name: table[name].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(table.num_rows, -1)
-            return _stretches(table["study_id"][0].as_py(), table["x"].to_numpy(), column("y"), column("values"), column("usable")[0], price)
-
-        found: list[tuple] = []
-        for batch in batches:
-            ids = batch["study_id"].to_numpy()
-            cuts = [0, *(np.flatnonzero(np.diff(ids)) + 1).tolist(), batch.num_rows]
-            for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-                if a < b and held and held[-1]["study_id"][-1].as_py() != ids[a]:
-                    found += done(pa.Table.from_batches(held))
-                    held = []
-                if a < b:
-                    held.append(batch.slice(a, b - a))
-            if found:
-                yield _table(found)
-                found = []
-        if held:
-            found = done(pa.Table.from_batches(held))
-            if found:
-                yield _table(found)
-
-    return rows.repartition("study_id").sortWithinPartitions("study_id", "x").mapInArrow(split, STRETCHES)
-
-
-def _table(rows: list[tuple]) -> pa.RecordBatch:
-    kinds = {"long": pa.int64(), "int": pa.int32(), "string": pa.string(), "double": pa.float64()}
-    names, types = zip(*[c.split() for c in STRETCHES.split(", ")], strict=True)
-    return pa.RecordBatch.from_arrays([pa.array(c, kinds[t]) for c, t in zip(zip(*rows, strict=True), types, strict=True)], list(names))
+    def split(table: pa.Table) -> list[tuple]:
+        return _stretches(table["study_id"][0].as_py(), table["x"].to_numpy(), matrix(table["y"]), matrix(table["values"]),
+                          matrix(table["usable"])[0], price)
+
+    return map_owners(rows, "study_id", ["x"], split, STRETCHES)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curvematch.operators import changes, in_force, shifts, switches
 from curvematch.operators.fit import prepare_inputs
+from curvematch.operators.shapes import similar_series
 from curvematch.session import fresh_dir
 from curvematch.sources.storage import TableStore
 from curvematch.sources.tables import load_tables
@@ -37,3 +38,8 @@ def repair_grids(spark: SparkSession, folder: str, output_root: str) -> DataFram
 def shifted_grids(spark: SparkSession, folder: str) -> DataFrame:
     """Studies off their catalogue's grid, and the shift that repairs them."""
     return repair_grids(spark, folder, fresh_dir(spark, "shifted-grids"))
+
+
+def similar_studies(spark: SparkSession, folder: str) -> DataFrame:
+    """For every training series, the most similar series of another study."""
+    return similar_series(load_tables(spark, folder).training_series)
