@@ -25,6 +25,14 @@ def sent_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= MOST_SENT_ROWS else table
 
 
+def free_name(table: DataFrame, name: str) -> str:
+    """``name``, followed by as many underscores as it takes to differ from every column of ``table``."""
+    taken = {c.lower() for c in table.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def in_blocks(rows: DataFrame, keys: list[str], count: str, row_id: str, block_rows: int) -> DataFrame:
     """Deal rows out so that rows equal in ``keys``, ``left`` and ``right`` are adjacent within a partition.
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curvematch.llm import text
+from curvematch.llm.blocks import free_name
 from curvematch.session import checkpoint_root
 
 #: Words are at least two bytes with their gap, so a chunk holds the 32 bytes that decide where it begins.
@@ -101,12 +102,16 @@ def repeated_passages(documents: DataFrame, least_words: int = 30) -> DataFrame:
 
 
 def drop_repeats(documents: DataFrame, least_words: int = 30) -> DataFrame:
-    """Cut repeated passages out of every document but the first that holds them; other columns stay."""
+    """Cut repeated passages out of every document but the first that holds them.
+
+    All rows and all other columns stay, whatever their names; null and empty texts stay as they are.
+    """
+    doc_id, spans = free_name(documents, "passage_id"), free_name(documents, "passage_spans")
     cut = repeated_passages(documents, least_words).where("doc_id != first_doc_id")
-    cut = cut.groupBy(F.col("doc_id").alias("_id")).agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("_cut"))
-    rows = documents.join(cut, F.col("doc_id") == F.col("_id"), "left")
+    cut = cut.groupBy(F.col("doc_id").alias(doc_id)).agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias(spans))
+    rows = documents.join(cut, F.col("doc_id") == F.col(doc_id), "left")
     step = lambda state, s: F.struct(
         s["end"].alias("at"), F.concat(state["out"], F.substring(F.col("text"), state["at"] + 1, s["start"] - state["at"])).alias("out"))
-    left = F.aggregate("_cut", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step, lambda state: F.concat(
+    left = F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step, lambda state: F.concat(
         state["out"], F.substring(F.col("text"), state["at"] + 1, F.length("text"))))
-    return rows.withColumn("text", F.when(F.col("_cut").isNotNull(), left).otherwise(F.col("text"))).select(*documents.columns)
+    return rows.withColumn("text", F.when(F.col(spans).isNotNull(), left).otherwise(F.col("text"))).select(*documents.columns)

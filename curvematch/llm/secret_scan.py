@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curvematch.llm.blocks import sent_if_small
+from curvematch.llm.blocks import free_name, sent_if_small
 from curvematch.session import checkpoint_root
 
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -139,19 +139,23 @@ def find_secrets(documents: DataFrame) -> DataFrame:
 
 
 def redact(documents: DataFrame, mark: str = "[SECRET]") -> DataFrame:
-    """Replace every secret by ``mark`` and keep all rows and columns; ``n_chars``, if there, follows the text."""
+    """Replace every secret by ``mark``; ``n_chars``, if there, follows the text.
+
+    All rows stay, repeated ones and those with a null or empty text too, and all columns whatever their names.
+    """
+    doc_id, text_hash, spans = (free_name(documents, name) for name in ("secret_id", "secret_hash", "secret_spans"))
     found = find_secrets(documents).where("size(spans) > 0").select(
-        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "spans").checkpoint()
-    rows = documents.join(sent_if_small(found), (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left")
+        F.col("doc_id").alias(doc_id), F.col("text_hash").alias(text_hash), F.col("spans").alias(spans)).checkpoint()
+    rows = documents.join(sent_if_small(found), (F.col("doc_id") == F.col(doc_id)) & (F.xxhash64("text") == F.col(text_hash)), "left")
     # the text between spans; spans may overlap, so each gap starts after the furthest end so far
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
     step = lambda state, s: F.struct(
         F.greatest(state["at"], s["end"]).alias("at"),
         F.when(s["start"] >= state["at"], F.concat(state["out"], F.substring(
             F.col("text"), state["at"] + 1, s["start"] - state["at"]), F.lit(mark))).otherwise(state["out"]).alias("out"))
-    clean = F.aggregate("spans", start, step, lambda state: F.concat(
+    clean = F.aggregate(spans, start, step, lambda state: F.concat(
         state["out"], F.substring(F.col("text"), state["at"] + 1, F.length("text"))))
-    rows = rows.withColumn("text", F.when(F.col("spans").isNotNull(), clean).otherwise(F.col("text")))
+    rows = rows.withColumn("text", F.when(F.col(spans).isNotNull(), clean).otherwise(F.col("text")))
     if "n_chars" in documents.columns:
-        rows = rows.withColumn("n_chars", F.when(F.col("spans").isNotNull(), F.length("text").cast("long")).otherwise(F.col("n_chars")))
+        rows = rows.withColumn("n_chars", F.when(F.col(spans).isNotNull(), F.length("text").cast("long")).otherwise(F.col("n_chars")))
     return rows.select(*documents.columns)

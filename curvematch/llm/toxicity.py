@@ -215,18 +215,18 @@ def train(documents: DataFrame, labels: DataFrame, per_label: int = 1500) -> Fie
                                   lambda rows: fit(rows["text"], rows["toxic"].to_numpy() == 1))
 
 
-def score(documents: DataFrame, field: Field) -> DataFrame:
-    """Add ``toxicity`` (struct of score and spans) to every row of ``documents`` by its ``text``.
+def score(documents: DataFrame, field: Field, column: str = "toxicity") -> DataFrame:
+    """Add ``column`` (struct of score and spans) to every row of ``documents`` by its ``text``.
 
     A null or empty text has no span and the score of a text without evidence.
-    Any further columns pass through; a column named ``toxicity`` is replaced.
+    Any further columns pass through; one that has the name of ``column`` is replaced.
     """
-    documents = documents.drop("toxicity")
+    documents = documents.drop(column)
     names = documents.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            column = batch.column(names.index("text"))
-            yield pa.RecordBatch.from_arrays([*batch.columns, tag(column, field)], [*names, "toxicity"])
+            texts = batch.column(names.index("text"))
+            yield pa.RecordBatch.from_arrays([*batch.columns, tag(texts, field)], [*names, column])
 
-    return documents.mapInArrow(run, StructType([*documents.schema.fields, StructField("toxicity", SCORES)]))
+    return documents.mapInArrow(run, StructType([*documents.schema.fields, StructField(column, SCORES)]))

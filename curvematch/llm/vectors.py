@@ -27,6 +27,8 @@ COUNTED = 32
 WANTED_RECALL = 0.98
 MOST_FILED = 24
 BLOCK_ROWS = 4096
+#: Vectors are projected in slices of about so many values.
+MOST_VALUES = 4_000_000
 
 
 def lines(count: int, depth: int, seed: int = 5) -> np.ndarray:
@@ -62,7 +64,10 @@ def calibrate(depth: int, count: int, least: float) -> tuple[int, float, int]:
 
 
 def _compare(batches: Iterator[pa.RecordBatch], least: float, window: float, enough: int) -> Iterator[pa.RecordBatch]:
-    """For each vector of a line, its links (counted at the pair's first common line), and a tree of them."""
+    """For each vector of a line, its links, and a tree of them.
+
+    A pair may meet under several lines; it is counted under the first one whose window holds it.
+    """
     for table in whole_groups(batches, ["depth", "line", "left", "right"]):
         a_out, b_out, n_out = [], [], []
         for begin, end in row_groups(table, ["depth", "line", "left", "right"]):
@@ -71,7 +76,7 @@ def _compare(batches: Iterator[pa.RecordBatch], least: float, window: float, eno
             ids, place, copies, chunk = (part[c].to_numpy()[order] for c in ("vec_id", "place", "copies", "chunk"))
             line, crossing = part["line"][0].as_py(), part["left"][0].as_py() != part["right"][0].as_py()
             x = np.stack(part["vector"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)[order]).astype(np.float64)
-            filed = part["lines"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)[order]
+            filed, places = (part[c].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)[order] for c in ("lines", "places"))
             x /= np.linalg.norm(x, axis=1, keepdims=True)
             counted = (x @ lines(COUNTED, x.shape[1], 6)).astype(np.float32)
             last = np.searchsorted(place, place + window, "right")
@@ -85,8 +90,9 @@ def _compare(batches: Iterator[pa.RecordBatch], least: float, window: float, eno
                 others = others[x[others] @ x[i] >= least] if len(others) else others
                 if not len(others):
                     continue
-                common = (filed[others][:, :, None] == filed[i]).any(2)
-                first = np.where(common, filed[others], np.iinfo(np.int32).max).min(1) == line
+                there = places[others][:, :, None]
+                met = (filed[others][:, :, None] == filed[i]) & (np.maximum(there, places[i]) <= np.minimum(there, places[i]) + window)
+                first = np.where(met.any(2), filed[others], np.iinfo(np.int32).max).min(1) == line
                 counted_here = others[first]
                 links[i] += copies[counted_here].sum()
                 links[counted_here] += copies[i]
@@ -129,8 +135,10 @@ def link_vectors(vectors: DataFrame, least: float = 0.9, block_rows: int = BLOCK
         for batch in batches:
             column = batch.column(2)
             depths = column.value_lengths().to_numpy()
-            for depth in np.unique(depths):
-                rows = pa.array(np.flatnonzero(depths == depth))
+            slices = [(depth, at[k:k + held]) for depth in np.unique(depths) for at in [np.flatnonzero(depths == depth)]
+                      for held in [max(1, MOST_VALUES // max(count, int(depth)))] for k in range(0, len(at), held)]
+            for depth, at in slices:
+                rows = pa.array(at)
                 flat = column.take(rows).flatten().to_numpy().reshape(len(rows), depth)
                 x = flat.astype(np.float64)
                 x /= np.linalg.norm(x, axis=1, keepdims=True)
@@ -140,14 +148,14 @@ def link_vectors(vectors: DataFrame, least: float = 0.9, block_rows: int = BLOCK
                 again = np.repeat(np.arange(n), filed)
                 ids = batch.column(0).take(rows).take(pa.array(again))
                 copies = batch.column(1).take(rows).take(pa.array(again))
-                place = np.abs(np.take_along_axis(values, found // 2, 1)).reshape(-1)
+                place = np.abs(np.take_along_axis(values, found // 2, 1)).astype(np.float64)
                 every = lambda x, kind: pa.ListArray.from_arrays(pa.array((np.arange(len(again) + 1) * x.shape[1]).astype(np.int32)), pa.array(x[again].reshape(-1).astype(kind)))
                 yield pa.RecordBatch.from_arrays(
                     [ids, copies, pa.array(np.full(len(again), depth, np.int32)), pa.array(found.reshape(-1).astype(np.int32)),
-                     pa.array(place.astype(np.float64)), every(found, np.int32), every(flat, np.float64)],
-                    ["vec_id", "copies", "depth", "line", "place", "lines", "vector"])
+                     pa.array(place.reshape(-1)), every(found, np.int32), every(place, np.float64), every(flat, np.float64)],
+                    ["vec_id", "copies", "depth", "line", "place", "lines", "places", "vector"])
 
-    filed = firsts.mapInArrow(file, "vec_id long, copies long, depth int, line int, place double, lines array<int>, vector array<double>").checkpoint()
+    filed = firsts.mapInArrow(file, "vec_id long, copies long, depth int, line int, place double, lines array<int>, places array<double>, vector array<double>").checkpoint()
     lengths = filed.groupBy("depth", "line").agg(F.count("*").alias("rows"))
     blocks = in_blocks(filed.join(lengths, ["depth", "line"]), ["depth", "line"], "rows", "vec_id", block_rows)
     width, enough = max([s[1] for s in settings.values()], default=0.0), min([s[2] for s in settings.values()], default=0)
