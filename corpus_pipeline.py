@@ -15,39 +15,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curvematch.llm import decontaminate, jaccard_join, jobs, labelled, mixing, secret_scan, toxicity
-from curvematch.llm.blocks import sent_if_small
+from curvematch.llm.blocks import free_name, sent_if_small
 from curvematch.session import fresh_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose toxicity score is below one half."""
+    """Documents whose toxicity score is below one half; null and empty texts stay, and so do repeated rows."""
     held_out = labelled.remainder("doc_id", jobs.LABEL_PARTS) == 0
     field = toxicity.train(docs, jobs.read(spark, sf_dir, "labels").where(~held_out))
-    return toxicity.score(docs, field).where(F.col("toxicity.score") < 0.5).select(*docs.columns)
+    column = free_name(docs, "toxicity")
+    return toxicity.score(docs, field, column).where(F.col(column)["score"] < 0.5).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document of smallest doc_id from each group linked by 80 % of their five-word shingles."""
-    kept = jaccard_join.link_documents(docs).where("doc_id = component_id").select("doc_id").checkpoint()
-    return docs.join(sent_if_small(kept), "doc_id", "left_semi").select(*docs.columns)
+    """The document of smallest doc_id from each group linked by 80 % of their five-word shingles.
+
+    Of rows that share a doc_id one stays.  Texts without words are linked with nothing, so all of them stay.
+    """
+    kept = jaccard_join.link_documents(docs).where("doc_id = component_id").groupBy("doc_id").count().checkpoint()
+    single = docs.join(sent_if_small(kept.where("count = 1").select("doc_id")), "doc_id", "left_semi")
+    repeated = docs.join(sent_if_small(kept.where("count > 1").select("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return single.unionByName(repeated).select(*docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
+    """Documents that hold no benchmark item; null and empty texts hold none."""
     leaks = decontaminate.contained_items(docs, jobs.read(spark, sf_dir, "benchmark"))
     return docs.join(sent_if_small(leaks.select("doc_id").distinct().checkpoint()), "doc_id", "left_anti").select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with secrets replaced by a mark."""
+    """All rows and columns, with secrets in the text replaced by a mark."""
     return secret_scan.redact(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the mix takes, with how often each is repeated."""
-    taken = mixing.mix_sources(docs, jobs.MIX_WEIGHTS).where("taken > 0")
-    repeats = taken.select("doc_id", (F.col("taken") / F.col("size")).cast("int").alias("repeats")).checkpoint()
-    return docs.drop("repeats").join(sent_if_small(repeats), "doc_id")
+    """The documents that the mix takes, with a column ``repeats`` that says how often each is to be read.
+
+    Where the documents have such a column, the new one gets an underscore.  Rows that share a doc_id share their
+    repeats.  Texts without words add nothing to a mix and are left out.
+    """
+    taken = mixing.mix_sources(docs, jobs.MIX_WEIGHTS).groupBy("doc_id").agg(F.sum("taken").alias("taken"), F.sum("size").alias("size"))
+    repeats = taken.where("taken > 0").select("doc_id", F.ceil(F.col("taken") / F.col("size")).cast("int").alias(free_name(docs, "repeats")))
+    return docs.join(sent_if_small(repeats.checkpoint()), "doc_id")
 
 
 STAGES = [
