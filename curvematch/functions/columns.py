@@ -75,3 +75,8 @@ def utc_hour(ts: Column | str) -> Column:
 def pick_value(values: Column, number: Column) -> Column:
     """Element ``number`` (1-based) of an array column; NULL when ``number`` is NULL."""
     return F.when(number.isNotNull(), F.element_at(values, number))
+
+
+def label_key(c: Column | str) -> Column:
+    """A free-text name in lower case without surrounding spaces; NULL where nothing is left."""
+    return F.nullif(F.lower(F.trim(_col(c))), F.lit(""))

@@ -209,3 +209,32 @@ SELECT p.study_id, p.x, CAST(count(*) AS BIGINT) AS n_points,
 FROM test_points p JOIN per_delivery d ON d.point_id = p.point_id AND d.received_at = p.received_at
 GROUP BY p.study_id, p.x
 """
+
+# Every delivery with its label, instrument, team and day.
+LABELLED_READINGS = "WITH " + BAND_CTES + """,
+readings AS (
+  SELECT t.study_id, t.observed_at, l.ideal_func_no, nullif(lower(trim(t.source, ' ')), '') AS instrument,
+         nullif(lower(trim(s.team, ' ')), '') AS team, CAST(t.observed_at AS DATE) AS day
+  FROM test_points t
+  JOIN (SELECT DISTINCT point_id, received_at, ideal_func_no FROM labels) l
+    ON l.point_id = t.point_id AND l.received_at = t.received_at
+  LEFT JOIN studies s ON s.study_id = t.study_id
+)"""
+
+INSTRUMENT_SESSIONS_SQL = LABELLED_READINGS + """,
+marked AS (
+  SELECT *, coalesce(observed_at - lag(observed_at) OVER (PARTITION BY study_id, instrument ORDER BY observed_at) >= INTERVAL 1 HOUR, true) AS begins
+  FROM readings
+), numbered AS (
+  SELECT *, sum(CAST(begins AS INTEGER)) OVER (PARTITION BY study_id, instrument ORDER BY observed_at) AS session FROM marked
+)
+SELECT study_id, instrument, min(observed_at) AS session_start, max(observed_at) AS session_end, count(*) AS n_points,
+       count(ideal_func_no) AS matched, count(ideal_func_no) / count(*) AS match_rate
+FROM numbered GROUP BY study_id, instrument, session
+"""
+
+MATCH_CUBE_SQL = LABELLED_READINGS + """
+SELECT team, instrument, day, grouping(team) = 1 AS all_teams, grouping(instrument) = 1 AS all_instruments, grouping(day) = 1 AS all_days,
+       count(*) AS n_points, count(ideal_func_no) AS matched, count(ideal_func_no) / count(*) AS match_rate
+FROM readings GROUP BY CUBE (team, instrument, day)
+"""

@@ -54,10 +54,10 @@ class StudyRun:
     def assignments(self, points: DataFrame | None = None) -> DataFrame:
         return self.labelled(points).select(*ASSIGNMENT_COLUMNS)
 
-    def banded(self, factor: float | None = None) -> DataFrame:
+    def banded(self, factor: float | None = None, points: DataFrame | None = None) -> DataFrame:
         """Points with per-series deltas and tolerances at ``factor`` (default: the run's)."""
         model = self.model if factor is None else self.fit.model(factor)
-        return with_bands(self.tables.test_points, model, self.catalogue)
+        return with_bands(self.tables.test_points if points is None else points, model, self.catalogue)
 
     def fitted_studies(self) -> DataFrame:
         return self.fit.chosen_pairs().select("study_id").distinct()

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from curvematch.functions.columns import utc_hour
 from curvematch.operators.assign import label_points
 from curvematch.operators.joins import Materialized
+from curvematch.operators.sessions import minute_sums, sessions
 from curvematch.plans.pipeline import ASSIGNMENT_COLUMNS
 from curvematch.plans.upsert import PointResults
 from curvematch.streaming.keyed import KeyedTable
@@ -106,3 +107,22 @@ def start_results_upsert(points: DataFrame, model: Materialized, catalogue: Mate
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+def start_session_sums(points: DataFrame, model: Materialized, catalogue: Materialized,
+                       folder: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Store every micro-batch's readings, added up by the minute, in a folder of its own.
+
+    A batch that is replayed after a restart overwrites its folder, and no reading is too late:
+    :func:`read_sessions` adds the batches up, whatever their order.
+    """
+    writer = labelled_stream(points, model, catalogue).writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        lambda batch, batch_id: minute_sums(batch).write.mode("overwrite").parquet(f"{folder}/batch={batch_id}"))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def read_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """The sessions of all readings that :func:`start_session_sums` has stored so far."""
+    return sessions(spark.read.parquet(folder))
