@@ -1,20 +1,18 @@
 """Keeping one current labelled row per point: merge by point_id, latest delivery wins.
 
-``point_results`` is a :class:`~curvematch.sources.bucketed.BucketedTable`
-keyed by point_id and ordered by received_at: a delivery with a later
-received_at replaces the stored row, an equal or earlier one changes nothing,
-exact repeats collapse, and merging the same input again changes nothing.
-Each merge reads and rewrites only the buckets its batch touches.
+``point_results`` is a :class:`~curvematch.sources.merged.MergedTable` keyed by
+point_id and ordered by received_at: a delivery with a later received_at replaces
+the stored row, an equal or earlier one changes nothing, exact repeats collapse,
+and merging the same input again changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
-from curvematch.sources.bucketed import BucketedTable
+from curvematch.sources.merged import MergedTable
 
-RESULT_COLUMNS = ["point_id", "received_at", "study_id", "x", "y", "delta_y", "ideal_func_no"]
 SCHEMA = T.StructType([
     T.StructField("point_id", T.LongType()),
     T.StructField("received_at", T.TimestampType()),
@@ -24,18 +22,10 @@ SCHEMA = T.StructType([
     T.StructField("delta_y", T.DoubleType()),
     T.StructField("ideal_func_no", T.StringType()),
 ])
-# Buckets of point_results; size them so one bucket is a comfortable task
-# (each merge rewrites whole buckets), e.g. table size / 512 MB.
-DEFAULT_BUCKETS = 64
 
 
-class PointResults(BucketedTable):
+class PointResults(MergedTable):
     """The merged per-point results table ``root/point_results``."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
-        super().__init__(spark, f"{root.rstrip('/')}/point_results", SCHEMA, ["point_id"],
-                         buckets=buckets, order_col="received_at")
-
-    def merge(self, labelled: DataFrame) -> None:
-        """Merge a batch of labelled deliveries (columns RESULT_COLUMNS)."""
-        super().merge(labelled.select(*RESULT_COLUMNS))
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, f"{root.rstrip('/')}/point_results", SCHEMA, ["point_id"], order_col="received_at")

@@ -69,6 +69,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: dict[str, str] = {}  # the version that this store wrote last, by table
 
     def _fs(self, path: str):
         jvm = self.spark.sparkContext._jvm
@@ -94,7 +95,11 @@ class TableStore:
         return f"{self.root}/{name}/{versions[-1]}" if versions else None
 
     def replace(self, name: str, df: DataFrame) -> str:
-        """Replace all rows of ``name`` with ``df`` (columns bound by name)."""
+        """Replace all rows of ``name`` with ``df`` (columns bound by name).
+
+        Once the new version is complete, an earlier one that this very store wrote is removed;
+        versions of other runs stay for those who may still read them.
+        """
         schema = SCHEMAS[name]
         bound = bind_by_name(df, schema)
         version = f"v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
@@ -104,6 +109,10 @@ class TableStore:
         if part:
             writer = writer.partitionBy(part)
         writer.parquet(path)
+        if name in self._written:
+            fs, earlier = self._fs(self._written[name])
+            fs.delete(earlier, True)
+        self._written[name] = path
         return path
 
     def replace_partition(self, name: str, value: int, df: DataFrame) -> None:

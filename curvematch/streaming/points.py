@@ -21,7 +21,7 @@ from curvematch.operators.joins import Materialized
 from curvematch.operators.sessions import minute_sums, sessions
 from curvematch.plans.pipeline import ASSIGNMENT_COLUMNS
 from curvematch.plans.upsert import PointResults
-from curvematch.streaming.keyed import KeyedTable
+from curvematch.sources.merged import MergedTable
 
 
 def point_stream(spark: SparkSession, landing: str, schema, files_per_batch: int = 1) -> DataFrame:
@@ -57,7 +57,7 @@ COUNT_KEYS = ["study_id", "window_start"]
 
 
 def start_match_counts(points: DataFrame, model: Materialized, catalogue: Materialized,
-                       table: KeyedTable, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+                       table: MergedTable, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep hourly counts per study in state; every batch upserts the changed windows.
 
     No watermark: late rows are counted whenever they arrive.  The state
@@ -67,7 +67,7 @@ def start_match_counts(points: DataFrame, model: Materialized, catalogue: Materi
     counts = hourly_counts(labelled_stream(points, model, catalogue))
     writer = counts.writeStream.outputMode("update") \
         .option("checkpointLocation", checkpoint) \
-        .foreachBatch(lambda batch, batch_id: table.merge(batch))
+        .foreachBatch(table.merge)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -103,7 +103,7 @@ def start_results_upsert(points: DataFrame, model: Materialized, catalogue: Mate
     """
     labelled = labelled_stream(points, model, catalogue).select(*ASSIGNMENT_COLUMNS)
     writer = labelled.writeStream.option("checkpointLocation", checkpoint) \
-        .foreachBatch(lambda batch, batch_id: results.merge(batch))
+        .foreachBatch(results.merge)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

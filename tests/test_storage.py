@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from curvematch.operators.numbering import number_within
 from curvematch.plans.upsert import PointResults
+from curvematch.sources.merged import MergedTable
 from curvematch.sources.storage import SchemaMismatch, TableStore
 
 T0 = dt.datetime(2026, 3, 1)
@@ -88,7 +89,7 @@ def test_merge_keeps_latest_delivery_in_any_batch_order(spark):
     d2 = [(1, T0 + dt.timedelta(hours=1), 1, 0.0, 1.5, 0.2, "y2"), (1, T0, 1, 0.0, 1.0, 0.1, "y1")]
     finals = []
     for order in ([d1, d2], [d2, d1], [d1 + d2]):
-        table = PointResults(spark, tempfile.mkdtemp(prefix="merge-"), buckets=4)
+        table = PointResults(spark, tempfile.mkdtemp(prefix="merge-"))
         for batch in order:
             table.merge(_deliveries(spark, batch))
         table.merge(_deliveries(spark, d1))
@@ -98,45 +99,32 @@ def test_merge_keeps_latest_delivery_in_any_batch_order(spark):
 
 
 def test_keyed_table_batch_rows_replace_stored_ones(spark):
-    from curvematch.streaming.keyed import KeyedTable
-
     schema = "study_id bigint, window_start timestamp, n_points bigint, matched bigint"
-    table = KeyedTable(spark, tempfile.mkdtemp(prefix="keyed-") + "/counts", ["study_id", "window_start"],
-                       spark.createDataFrame([], schema).schema, buckets=3)
-    table.merge(spark.createDataFrame([(1, T0, 2, 1), (2, T0, 5, 5)], schema))
-    table.merge(spark.createDataFrame([(1, T0, 4, 2)], schema))
-    table.merge(spark.createDataFrame([(1, T0, 4, 2)], schema))
+    table = MergedTable(spark, tempfile.mkdtemp(prefix="keyed-") + "/counts", spark.createDataFrame([], schema).schema,
+                        ["study_id", "window_start"])
+    assert table.read().count() == 0
+    first = spark.createDataFrame([(1, T0, 2, 1), (2, T0, 5, 5)], schema)
+    table.merge(first, 0)
+    table.merge(spark.createDataFrame([(1, T0, 4, 2)], schema), 1)
+    table.merge(first, 0)  # a replay does not bring old totals back
     rows = sorted((r["study_id"], r["n_points"], r["matched"]) for r in table.read().collect())
     assert rows == [(1, 4, 2), (2, 5, 5)]
 
 
-def _many(n, y):
-    return [(i, T0, 1, 0.0, y, None, None) for i in range(n)]
-
-
-def test_merged_table_keeps_its_bucket_count_and_can_grow(spark):
-    folder = tempfile.mkdtemp(prefix="merge-")
-    PointResults(spark, folder, buckets=4).merge(_deliveries(spark, _many(20, 1.0)))
-    PointResults(spark, folder, buckets=8).merge(_deliveries(spark, _many(20, 1.0)))
-    table = PointResults(spark, folder, buckets=8)
-    assert table.read().count() == 20 and table._manifest()["buckets"] == 4
-    table.max_bucket_bytes = 500
-    table.merge(_deliveries(spark, _many(25, 1.0)))
-    assert table._manifest()["buckets"] > 4
-    assert sorted(r["point_id"] for r in table.read().collect()) == list(range(25))
-
-
-def test_merge_that_stops_before_publishing_changes_nothing(spark, monkeypatch):
-    table = PointResults(spark, tempfile.mkdtemp(prefix="merge-"), buckets=4)
-    table.merge(_deliveries(spark, _many(20, 1.0)))
-    later = [(i, T0 + dt.timedelta(hours=1), 1, 0.0, 2.0, None, None) for i in range(10)]
-    with monkeypatch.context() as patch:
-        patch.setattr(table, "_publish", lambda manifest: (_ for _ in ()).throw(OSError("stopped")))
-        with pytest.raises(OSError):
-            table.merge(_deliveries(spark, later))
-    assert {r["y"] for r in table.read().collect()} == {1.0}
-    table.merge(_deliveries(spark, later))
-    assert sorted(r["y"] for r in table.read().collect()) == [1.0] * 10 + [2.0] * 10
+def test_compacted_table_goes_on_with_later_batches(spark):
+    table = PointResults(spark, tempfile.mkdtemp(prefix="merge-"))
+    rows = lambda n, y, hours: _deliveries(spark, [(i, T0 + dt.timedelta(hours=hours), 1, 0.0, y, None, None) for i in range(n)])
+    table.merge(rows(20, 1.0, 1), 0)
+    table.merge(rows(10, 2.0, 2), 1)
+    before = sorted(map(tuple, table.read().select("point_id", "y").collect()))
+    table.compact()
+    assert sorted(map(tuple, table.read().select("point_id", "y").collect())) == before
+    table.merge(rows(20, 1.0, 1), 0)
+    table.merge(rows(5, 3.0, 3), 2)
+    table.merge(rows(25, 0.0, 0), 3)  # late deliveries only fill gaps
+    assert sorted(r["y"] for r in table.read().collect()) == [0.0] * 5 + [1.0] * 10 + [2.0] * 5 + [3.0] * 5
+    table.compact()
+    assert table.read().count() == 25
 
 
 def test_sql_reads_what_was_stored_earlier(spark):
@@ -145,3 +133,11 @@ def test_sql_reads_what_was_stored_earlier(spark):
         spark, [(1, 1, 10, T0, 0.0, 0.0, 0.0, "y1"), (1, 2, 11, T0, 0.0, 9.0, None, None), (2, 1, 12, T0, 0.0, 0.0, 0.5, "y3")]))
     got = TableStore(spark, root).sql("SELECT study_id, COUNT(ideal_func_no) FROM test_results GROUP BY study_id")
     assert sorted(map(tuple, got.collect())) == [(1, 1), (2, 1)]
+
+
+def test_second_write_leaves_one_version_that_any_reader_can_read(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="store-"))
+    store.replace("test_results", _results(spark, [(1, 1, 10, T0, 0.0, 0.0, 0.0, "y1"), (2, 1, 11, T0, 0.0, 9.0, None, None)]))
+    store.replace("test_results", _results(spark, [(3, 1, 12, T0, 0.0, 0.0, 0.5, "y3")]))
+    folder = store.location("test_results").rsplit("/", 1)[0]
+    assert [r["study_id"] for r in spark.read.parquet(folder).collect()] == [3]
