@@ -2,24 +2,27 @@
 
 Two documents whose shingle sets reach a similarity t share at least m of
 their first ``n - ceil(t * n) + m`` shingles in any common order, for every m
-(n: set size).  The join uses this twice:
-
-1. With m = 1 and rare shingles first, it finds which documents can meet at
-   all.  A parity bitmap of each set gives a lower bound on the difference of
-   two sets, so pairs that merely share a phrase are refused at once.
-   Documents connected this way form a family, and every link lies inside one.
-2. Inside a family each document gets its own m: the more candidates its prefix
-   would draw, the longer its prefix and the more shared shingles (the lesser m
-   of the pair) are required before two whole sets are compared.
+(n: set size).  A document whose prefix would draw many candidates gets a larger
+m: its prefix is longer, and a pair must share the lesser m of the two.  The join
+works in three steps, each on fewer documents:
+
+1. Rare shingles come first, and documents that share one of their m = 1 prefix may
+   meet.  A parity bitmap of each set gives a lower bound on the difference of two
+   sets, so pairs that merely share a phrase are refused at once.  Documents connected
+   this way form a family, and every link lies inside one.
+2. The adaptive prefixes of a family are joined.  Pairs that share too few shingles of
+   them are no candidates, and only documents with a candidate go on.
+3. The whole sets of the candidates, as hashes, are compared exactly.
 
 Documents with equal sets are joined by digest beforehand and travel once.
-Groups beyond a block size are compared block against block in separate
-tasks, so neither a hot shingle nor a huge family meets in one task, and tasks
-return trees of links rather than all pairs.
+In each step groups beyond a block are dealt to several tasks (see ``linked_groups``),
+so neither a hot shingle nor a huge family meets in one task, and a family of copies
+costs in proportion to its size.  Tasks return trees of links rather than all pairs.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -29,14 +32,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curvematch.llm import text
-from curvematch.llm.blocks import forest, in_blocks, sent_if_small, whole_groups
-from curvematch.llm.components import connected_components
+from curvematch.llm.blocks import forest, linked_groups, sent_if_small, whole_groups
 from curvematch.session import checkpoint_root
 
 SKETCH_BITS = 20
 SKETCH_PARTS = 64
 BLOCK_ROWS = 4096
 MOST_BITMAP_BITS = 8192
+#: A set takes up the room of one more row of a block for each so many shingles.
+ROOM = 1024
 
 
 class Rule(NamedTuple):
@@ -110,6 +114,14 @@ def _ordered(hashes: np.ndarray, frequency: np.ndarray) -> np.ndarray:
     return hashes[np.argsort(frequency[hashes >> np.uint64(64 - SKETCH_BITS)], kind="stable")]
 
 
+def _matches(plain: np.ndarray, n: int, frequency: np.ndarray, rule: Rule) -> int:
+    """How many shingles of its prefix a set of n has to share: more, the more documents its ``plain`` prefix would draw."""
+    if not n:
+        return 1
+    cost = frequency[plain >> np.uint64(64 - SKETCH_BITS)].mean() / 2
+    return int(np.clip(cost, 1, max(1, min(n // 8, -(-n * rule.percent // 100)))))
+
+
 def _bitmap(hashes: np.ndarray) -> bytes:
     """Parity of the shingles that fall on each bit; larger sets get more bits."""
     bits = 256
@@ -163,48 +175,41 @@ def _meetings(batches: Iterator[pa.RecordBatch], rule: Rule) -> Iterator[pa.Reco
         yield pa.RecordBatch.from_arrays([pa.array(ids[links[0]]), pa.array(ids[links[1]])], ["a", "b"])
 
 
-def _verified(batches: Iterator[pa.RecordBatch], rule: Rule, frequency: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Trees over documents of a family whose sets are compared exactly."""
+def _sharing(batches: Iterator[pa.RecordBatch], rule: Rule, whole: bool) -> Iterator[pa.RecordBatch]:
+    """Trees over documents of a family that share enough: of their prefixes, or of their ``whole`` sets."""
     for group in whole_groups(batches, ["family", "left", "right"]):
-        ids = group["doc_id"].to_numpy()
-        sets = [_ordered(s, frequency) for _, s in _sets(group["text"].combine_chunks(), rule)]
-        size = np.array([len(s) for s in sets])
-        token = np.unique(np.concatenate(sets), return_inverse=True)[1] if len(sets) else np.zeros(0, int)
-        start = np.concatenate(([0], np.cumsum(size)))
-        spread = np.bincount(token)
-        # a document whose prefix would draw many candidates asks for more matches
-        plain = rule.prefix(size)
-        cost = np.array([spread[token[start[i]:start[i] + plain[i]]].mean() for i in range(len(sets))])
-        wanted = np.clip(np.log2(np.maximum(cost, 1)).astype(np.int64), 1, np.maximum(1, size // 8))
-        length = rule.prefix(size, wanted)
-        heads = [np.sort(token[start[i]:start[i] + length[i]]) for i in range(len(sets))]
-        whole = [np.sort(token[start[i]:start[i + 1]]) for i in range(len(sets))]
-        seen = np.zeros(len(spread), bool)
+        ids, size, wanted = (group[c].to_numpy() for c in ("doc_id", "size", "wanted"))
+        lists = group["shingles"].combine_chunks()
+        token = np.unique(lists.flatten().to_numpy(), return_inverse=True)[1]
+        start = np.concatenate(([0], np.cumsum(lists.value_lengths().to_numpy())))
+        sets = [token[a:b] for a, b in itertools.pairwise(start)]
+        seen = np.zeros(len(token), bool)
 
         def linked(a: np.ndarray, b: np.ndarray) -> np.ndarray:
             """Pairs arrive with equal ``a`` together, so one document is marked once for all its partners."""
-            out = []
-            low, high = np.minimum(size[a], size[b]), np.maximum(size[a], size[b])
-            fits = np.flatnonzero(100 * low >= rule.percent * high)
+            out = [np.zeros(0, np.int64)]
+            fits = np.flatnonzero(100 * np.minimum(size[a], size[b]) >= rule.percent * np.maximum(size[a], size[b]))
             for run in np.split(fits, np.flatnonzero(np.diff(a[fits])) + 1) if len(fits) else []:
                 one, others = a[run[0]], b[run]
-                for table, need in ((heads, np.minimum(wanted[one], wanted[others])), (whole, None)):
-                    seen[table[one]] = True
-                    joined = np.concatenate([table[o] for o in others])
-                    cuts = np.concatenate(([0], np.cumsum([len(table[o]) for o in others])[:-1]))
-                    shared = np.add.reduceat(seen[joined].astype(np.int64), cuts)
-                    seen[table[one]] = False
-                    good = shared >= need if need is not None else rule.linked(shared, size[one], size[others])
-                    run, others = run[good], others[good]
-                    if not len(run):
-                        break
-                out.append(run)
-            return np.concatenate(out) if out else np.zeros(0, np.int64)
+                seen[sets[one]] = True
+                cuts = np.concatenate(([0], np.cumsum([len(sets[o]) for o in others])[:-1]))
+                shared = np.add.reduceat(seen[np.concatenate([sets[o] for o in others])].astype(np.int64), cuts)
+                seen[sets[one]] = False
+                enough = rule.linked(shared, size[one], size[others]) if whole else shared >= np.minimum(wanted[one], wanted[others])
+                out.append(run[enough])
+            return np.concatenate(out)
 
         links = forest(group, ["family", "left", "right"], linked)
         yield pa.RecordBatch.from_arrays([pa.array(ids[links[0]]), pa.array(ids[links[1]])], ["a", "b"])
 
 
+def _families(components: DataFrame, described: DataFrame) -> DataFrame:
+    """doc_id, family, weight and the family's total weight; large sets take the room of several rows."""
+    weights = described.groupBy("doc_id").agg((1 + F.floor(F.max("size") / ROOM)).alias("weight"))
+    named = components.select(F.col("node").alias("doc_id"), F.col("component").alias("family")).join(weights, "doc_id")
+    return sent_if_small(named.join(named.groupBy("family").agg(F.sum("weight").alias("total")), "family").checkpoint())
+
+
 def link_documents(documents: DataFrame, rule: Rule = Rule(), block_rows: int = BLOCK_ROWS) -> DataFrame:
     """One row for each document: doc_id, n_shingles, component_id.
 
@@ -218,39 +223,55 @@ def link_documents(documents: DataFrame, rule: Rule = Rule(), block_rows: int =
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, digests, prefixes, bitmaps = [], [], [], []
+            sizes, matches, digests, prefixes, bitmaps = [], [], [], [], []
             for _, found in _sets(batch.column(1), rule):
                 sizes.append(len(found))
-                order = text.mix(found ^ np.uint64(rule.words))
-                digests.append((int(found.sum(dtype=np.uint64)), int(order.sum(dtype=np.uint64))))
-                prefixes.append(_ordered(found, frequency)[:rule.prefix(len(found))].view(np.int64))
+                mixed = text.mix(found ^ np.uint64(rule.words))
+                digests.append((int(found.sum(dtype=np.uint64)), int(mixed.sum(dtype=np.uint64))))
+                order = _ordered(found, frequency)
+                matches.append(_matches(order[:rule.prefix(len(found))], len(found), frequency, rule))
+                prefixes.append(order[:rule.prefix(len(found), matches[-1])].view(np.int64))
                 bitmaps.append(_bitmap(found))
             offsets = np.concatenate(([0], np.cumsum([len(p) for p in prefixes]))).astype(np.int32)
             first, second = np.array(digests, np.uint64).reshape(-1, 2).T.copy().view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int32()), pa.array(first), pa.array(second),
+                [batch.column(0), pa.array(sizes, pa.int32()), pa.array(matches, pa.int32()), pa.array(first), pa.array(second),
                  pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(prefixes))), pa.array(bitmaps, pa.binary())],
-                ["doc_id", "size", "d1", "d2", "prefix", "bitmap"])
+                ["doc_id", "size", "wanted", "d1", "d2", "prefix", "bitmap"])
 
     described = documents.mapInArrow(
-        describe, "doc_id long, size int, d1 long, d2 long, prefix array<long>, bitmap binary").checkpoint()
+        describe, "doc_id long, size int, wanted int, d1 long, d2 long, prefix array<long>, bitmap binary").checkpoint()
     classes = described.where("size > 0").groupBy("size", "d1", "d2").agg(F.min("doc_id").alias("first_id"))
     members = described.select("doc_id", "size", "d1", "d2").join(classes, ["size", "d1", "d2"], "left").select(
         "doc_id", F.col("size").cast("long").alias("n_shingles"), F.coalesce("first_id", "doc_id").alias("first_id")
     ).checkpoint()
 
     firsts = members.where("doc_id = first_id and n_shingles > 0").select("doc_id")
-    tokens = described.join(firsts, "doc_id", "left_semi").select("doc_id", F.explode("prefix").alias("shingle"))
-    shared = tokens.groupBy("shingle").agg(F.count("*").alias("rows")).where("rows > 1")
+    plain = F.expr("slice(prefix, 1, size(prefix) - wanted + 1)")
+    tokens = described.join(firsts, "doc_id", "left_semi").select("doc_id", F.explode(plain).alias("shingle"))
+    shared = tokens.groupBy("shingle").agg(F.count("*").alias("total")).where("total > 1").checkpoint()
     postings = tokens.join(shared, "shingle").join(described.select("doc_id", "size", "bitmap"), "doc_id")
-    met = in_blocks(postings, ["shingle"], "rows", "doc_id", block_rows).mapInArrow(
-        lambda batches: _meetings(batches, rule), "a long, b long")
-    families = connected_components(met).withColumnRenamed("node", "doc_id").withColumnRenamed("component", "family")
-
-    sizes = families.groupBy("family").agg(F.count("*").alias("rows"))
-    texts = documents.join(sent_if_small(families.join(sizes, "family")), "doc_id")
-    links = in_blocks(texts, ["family"], "rows", "doc_id", block_rows).mapInArrow(
-        lambda batches: _verified(batches, rule, frequency), "a long, b long")
-    components = connected_components(links).withColumnRenamed("node", "first_id")
+    met = linked_groups(postings.withColumn("weight", F.lit(1)), "shingle", lambda batches: _meetings(batches, rule), block_rows)
+
+    prefixes = described.select("doc_id", "size", "wanted", F.col("prefix").alias("shingles"))
+    drawn = linked_groups(prefixes.join(_families(met, described), "doc_id"), "family",
+                          lambda batches: _sharing(batches, rule, False), block_rows)
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for some in itertools.batched(_sets(batch["text"], rule), 500):
+                rows = batch.select(["doc_id", "family", "weight", "total"]).take(pa.array([row for row, _ in some]))
+                sets = [found.view(np.int64) for _, found in some]
+                yield pa.RecordBatch.from_arrays(
+                    [*rows.columns, pa.array([len(x) for x in sets], pa.int32()), pa.array(sets, pa.list_(pa.int64()))],
+                    [*rows.schema.names, "size", "shingles"])
+
+    def with_sets(rows: DataFrame) -> DataFrame:
+        return rows.mapInArrow(
+            hashed, "doc_id long, family long, weight long, total long, size int, shingles array<long>").withColumn("wanted", F.lit(0))
+
+    components = linked_groups(documents.join(_families(drawn, described), "doc_id"), "family",
+                               lambda batches: _sharing(batches, rule, True), block_rows, with_sets)
+    components = components.withColumnRenamed("node", "first_id")
     return members.join(components, "first_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "first_id").alias("component_id"))
