@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 
@@ -40,7 +41,8 @@ def map_owners(rows: DataFrame, owner: str, order: list[str], work: Callable[[pa
         if found:
             yield _batch(found, arrow)
 
-    return rows.repartition(owner).sortWithinPartitions(owner, *order).mapInArrow(run, schema)
+    # Spark drops a repartition by the very key of a join before it, and may then read that join's shuffle in other pieces
+    return rows.repartition(F.xxhash64(owner)).sortWithinPartitions(owner, *order).mapInArrow(run, schema)
 
 
 def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:

@@ -1,16 +1,16 @@
 """The most similar series of another study, by the shape of the curve.
 
-A shape is a series read at evenly spaced positions, without its mean and scale, so shapes are
-points of a space with a proper distance.  Some shapes serve as pivots.  Every shape belongs to
-its nearest pivot, and the shapes of a pivot are cut into rings of bounded size by their
-distance from it.  Comparing a shape with its own ring gives a first neighbour.  By the triangle
-inequality no shape of a ring can be nearer than the ring's distance from one's own, so only
-rings that could hold something nearer than the first neighbour are visited.
+A shape is a series read at evenly spaced positions, without its mean and scale, so the distance
+of two shapes follows from their product.  A noisy series is about as far from one series as from
+any other, so no bound saves comparisons and every pair is compared.  Shapes are packed into blocks of
+bounded size, and pairs of blocks meet in a cross join, which reads the stored blocks and shuffles
+none of them.  Each pair of blocks is one matrix product that serves both sides.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,18 +20,15 @@ from pyspark.sql import functions as F
 from curvematch.functions.columns import is_finite
 from curvematch.operators.by_owner import map_owners, matrix
 from curvematch.operators.joins import materialize
-from curvematch.operators.numbering import number_within
 from curvematch.operators.validation import training_table
 from curvematch.sources.tables import SERIES
 
 POSITIONS = 400
-MOST_PIVOTS = 1000
-RING_ROWS = 500
-#: Visitors of one ring that are compared in one task.
-VISITORS = 5000
-#: Distances that round alike are ties, so the search goes a little further than the best one so far.
-ROUNDING = 1e-6
+#: Shapes that are compared in one matrix product, and the most parts that blocks are dealt to.
+BLOCK_ROWS = 2000
+MOST_PARTS = 50
 
+BLOCK = "first_id long, ids binary, shapes binary"
 NEAREST = "series_id long, distance double, nearest_id long"
 
 
@@ -63,99 +60,65 @@ def series_shapes(training_series: DataFrame) -> DataFrame:
     return map_owners(rows, "study_id", ["x"], read, "study_id long, series_id long, shape array<double>")
 
 
-def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Root mean squared differences; small ones are computed again without cancellation."""
-    square = 2 - 2 * (a @ b.T) / POSITIONS
-    for i, j in zip(*np.nonzero(square < 1e-4), strict=True):
-        square[i, j] = np.square(a[i] - b[j]).mean()
-    return np.sqrt(np.maximum(square, 0))
-
-
-def _nearest(ids: np.ndarray, a: np.ndarray, others: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Rounded distance and id of the nearest series of another study; ties go to the lower id, and none is -1."""
-    away = np.rint(_distances(a, b) * 1e6) / 1e6
-    away[ids[:, None] // len(SERIES) == others // len(SERIES)] = np.inf
-    order = np.argsort(others)
-    at = order[away[:, order].argmin(1)]
-    best = away[np.arange(len(ids)), at]
-    return best, np.where(np.isinf(best), -1, others[at])
+def _nearest(product: np.ndarray, ids: np.ndarray, a: np.ndarray, others: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
+    """For each row of ``product`` the column at the least rounded distance; ties go to the first column."""
+    top = product.max(1)
+    found = np.flatnonzero(np.isfinite(top))
+    distance = np.rint(np.sqrt(np.maximum(2 - 2 * top / POSITIONS, 0)) * 1e6) / 1e6
+    alike = np.minimum(top, POSITIONS * (1 - np.square(distance + 5e-7) / 2))  # rounds to the same distance
+    at = (product >= alike[:, None]).argmax(1)[found]
+    exact = np.sqrt(np.square(a[found] - b[at]).mean(1))  # without the product's cancellation
+    return pa.RecordBatch.from_arrays(
+        [pa.array(ids[found]), pa.array(np.rint(exact * 1e6) / 1e6), pa.array(others[at])], ["series_id", "distance", "nearest_id"])
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Visitors of each part of a ring against its members, which arrive first."""
-    now, members = None, None
+    """Nearest series of another study for both blocks of each pair, as far as the other block holds one."""
     for batch in batches:
-        keys = list(zip(*(batch[c].to_pylist() for c in ("pivot", "ring", "part", "visits")), strict=True))
-        ids, shapes = batch["series_id"].to_numpy(), matrix(pa.chunked_array([batch["shape"]]))
-        begin = 0
-        for end in [k for k in range(1, len(keys) + 1) if k == len(keys) or keys[k] != keys[k - 1]]:
-            *ring, visits = keys[begin]
-            if visits:
-                best, nearest = _nearest(ids[begin:end], shapes[begin:end], *members)
-                yield pa.RecordBatch.from_arrays([pa.array(ids[begin:end]), pa.array(best), pa.array(nearest)], ["series_id", "distance", "nearest_id"])
-            elif ring == now:  # members that go on in the next batch
-                members = np.concatenate((members[0], ids[begin:end])), np.concatenate((members[1], shapes[begin:end]))
-            else:
-                now, members = ring, (ids[begin:end], shapes[begin:end])
-            begin = end
-
-
-def _meet(members: DataFrame, visitors: DataFrame) -> DataFrame:
-    """Nearest member for each visitor of a ring (pivot, ring); popular rings are copied for parts of their visitors."""
-    key = ["pivot", "ring"]
-    parts = materialize(visitors.groupBy(*key).agg(F.ceil(F.count(F.lit(1)) / VISITORS).cast("int").alias("_parts"))).df
-    asked = visitors.join(parts, key).withColumn("part", F.pmod(F.xxhash64("series_id"), F.col("_parts")).cast("int"))
-    copied = members.join(parts, key).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
-    columns = [*key, "part", "visits", "series_id", "shape"]
-    both = copied.withColumn("visits", F.lit(0)).select(*columns).unionByName(asked.withColumn("visits", F.lit(1)).select(*columns))
-    return both.repartition(*key, "part").sortWithinPartitions(*key, "part", "visits").mapInArrow(_compared, NEAREST)
-
-
-def similar_series(training_series: DataFrame, most_pivots: int = MOST_PIVOTS, ring_rows: int = RING_ROWS) -> DataFrame:
+        for cells in zip(*batch.columns, strict=True):
+            ids, others = (np.frombuffer(c.as_buffer(), np.int64) for c in cells[::2])
+            a, b = (np.frombuffer(c.as_buffer()).reshape(-1, POSITIONS) for c in cells[1::2])
+            product = a @ b.T
+            for j in range(len(SERIES)):  # series of one study aren't compared
+                same = ids // len(SERIES) * len(SERIES) + j
+                at = np.minimum(np.searchsorted(others, same), len(others) - 1)
+                hit = np.flatnonzero(others[at] == same)
+                product[hit, at[hit]] = -np.inf
+            yield _nearest(product, ids, a, others, b)
+            if ids[0] != others[0]:
+                yield _nearest(product.T, others, b, ids, a)
+
+
+def _blocks(shapes: DataFrame, parts: int, block_rows: int) -> DataFrame:
+    """The shapes packed into rows of up to ``block_rows`` series in order of their ids, dealt to ``parts`` partitions."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = pa.table({"series_id": pa.array([], pa.int64()), "shape": pa.array([], pa.list_(pa.float64()))})
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                held = pa.concat_tables([held, pa.Table.from_batches([batch]).cast(held.schema)])
+            while held.num_rows >= block_rows or (batch is None and held.num_rows):
+                block, held = held.slice(0, block_rows).sort_by("series_id"), held.slice(block_rows)
+                ids = block["series_id"].to_numpy()
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids[:1]), pa.array([ids.tobytes()]), pa.array([matrix(block["shape"]).tobytes()])], ["first_id", "ids", "shapes"])
+
+    return shapes.select("series_id", "shape").repartition(parts, "series_id").mapInArrow(pack, BLOCK)
+
+
+def similar_series(training_series: DataFrame, most_parts: int = MOST_PARTS, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Per series: the series of another study at the least distance, ties to the lower study and series.
 
     Columns: study_id, series, nearest_study_id, nearest_series, distance (rounded at 6 decimals).  Series without a
     shape, and all if there is only one study, give no row.
     """
-    saved = materialize(series_shapes(training_series))
-    count = int(np.clip(np.sqrt(saved.rows), 1, most_pivots))
-    drawn = saved.df.orderBy(F.xxhash64("series_id")).limit(count).select("shape").collect()
-    pivots = np.array([r["shape"] for r in drawn]).reshape(len(drawn), POSITIONS)
-
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                away = _distances(matrix(pa.chunked_array([batch["shape"]])), pivots)
-                at = away.argmin(1)
-                yield pa.RecordBatch.from_arrays(
-                    [batch["series_id"], pa.array(at.astype(np.int32)), pa.array(away[np.arange(len(at)), at])], ["series_id", "pivot", "reach"])
-
-    assigned = materialize(saved.df.select("series_id", "shape").mapInArrow(assign, "series_id long, pivot int, reach double")).df
-    placed = number_within(assigned, "pivot", ["reach", "series_id"], "place").withColumn("ring", F.floor((F.col("place") - 1) / ring_rows).cast("int"))
-    placed = materialize(placed.drop("place")).df
-    members = placed.join(saved.df.select("series_id", "shape"), "series_id")
-    first = materialize(_meet(members, members)).df
-
-    rings = placed.groupBy("pivot", "ring").agg(F.min("reach").alias("low"), F.max("reach").alias("high")).toPandas()
-    of, number, low, high = (rings[c].to_numpy() for c in ("pivot", "ring", "low", "high"))
-
-    def visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rings other than one's own that may hold something at least as near."""
-        for batch in batches:
-            away = _distances(matrix(pa.chunked_array([batch["shape"]])), pivots)[:, of] if batch.num_rows else np.zeros((0, len(of)))
-            gap = np.maximum(low - away, away - high)
-            own = (batch["pivot"].to_numpy()[:, None] == of) & (batch["ring"].to_numpy()[:, None] == number)
-            row, ring = np.nonzero((gap <= batch["distance"].to_numpy()[:, None] + ROUNDING) & ~own)
-            for begin in range(0, len(row), 2000):
-                part, to = pa.array(row[begin:begin + 2000]), ring[begin:begin + 2000]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(of[to]), pa.array(number[to]), batch["series_id"].take(part), batch["shape"].take(part)],
-                    ["pivot", "ring", "series_id", "shape"])
-
-    asked = members.join(first, "series_id").select("series_id", "pivot", "ring", "distance", "shape").mapInArrow(
-        visits, "pivot int, ring int, series_id long, shape array<double>")
-    further = _meet(members, materialize(asked).df)
-    best = first.unionByName(further).where("nearest_id >= 0").groupBy("series_id").agg(F.min(F.struct("distance", "nearest_id")).alias("_b"))
+    series = training_series.select("study_id").distinct().count() * len(SERIES)
+    parts = int(np.clip(np.ceil(series / block_rows), 1, most_parts))
+    blocks = materialize(_blocks(series_shapes(training_series), parts, block_rows)).df
+    others = blocks.select(*[F.col(c).alias(f"other_{c}") for c in blocks.columns]).hint("shuffle_replicate_nl")
+    pairs = blocks.join(others, F.col("first_id") <= F.col("other_first_id"))
+    found = pairs.select("ids", "shapes", "other_ids", "other_shapes").mapInArrow(_compared, NEAREST)
+    best = found.groupBy("series_id").agg(F.min(F.struct("distance", "nearest_id")).alias("_b"))
     study = lambda c: F.floor(F.col(c) / len(SERIES)).cast("long")
     name = lambda c: F.concat(F.lit("y"), (F.pmod(F.col(c), F.lit(len(SERIES))) + 1).cast("string"))
     return best.select("series_id", "_b.*").select(

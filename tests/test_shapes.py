@@ -41,3 +41,8 @@ def test_nearest_equals_all_pairs(spark, pivots, ring_rows):
 def test_one_study_has_no_neighbour(spark):
     assert similar_series(studies(spark, 3).where("study_id = 2")).count() == 0
     assert similar_series(studies(spark, 1).limit(0)).count() == 0
+
+
+def test_comparing_pairs_shuffles_no_shapes(spark):
+    plan = similar_series(studies(spark, 3))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[plan.index("CartesianProduct"):]
