@@ -42,6 +42,11 @@ def test_reports_have_no_python_or_cross_products(spark, sf0001):
             assert marker not in plan, (job.__name__, marker)
 
 
+def test_residuals_stack_series_before_candidates(spark, sf0001):
+    plan = jobs.aligned_residuals(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("inline(") == 2
+
+
 def test_scan_prunes_columns(spark, sf0001):
     plan = _plan(jobs.late_points_report(spark, sf0001))
     assert "ReadSchema: struct<study_id:bigint,observed_at:timestamp,received_at:timestamp>" in plan
