@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import Window
@@ -141,3 +142,10 @@ def test_second_write_leaves_one_version_that_any_reader_can_read(spark):
     store.replace("test_results", _results(spark, [(3, 1, 12, T0, 0.0, 0.0, 0.5, "y3")]))
     folder = store.location("test_results").rsplit("/", 1)[0]
     assert [r["study_id"] for r in spark.read.parquet(folder).collect()] == [3]
+
+
+def test_rows_of_a_study_spread_over_tasks_share_a_file(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    rows = spark.range(0, 400, 1, 8).selectExpr("id % 5 AS study_id", "id AS point_id")
+    files = list(Path(store.replace("test_results", rows)).glob("study_id=*/*.parquet"))
+    assert len(files) == 5 and store.read("test_results").count() == 400
