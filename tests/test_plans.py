@@ -118,3 +118,9 @@ def test_broadcasts_are_decided_by_bytes(spark):
     hinted = lambda rows: "rightHint" in lookup_join(
         big, wide, "catalogue_id", lookup_rows=rows)._jdf.queryExecution().optimizedPlan().toString()
     assert hinted(limit) and not hinted(limit + 1)
+
+
+def test_catalogues_sent_by_one_job_stay_small(spark, sf0001):
+    catalogue = load_tables(spark, sf0001).ideal_curves
+    # 150,000 catalogue rows, four times
+    assert 150_000 * row_bytes(catalogue) > MAX_BROADCAST_BYTES and 4 * MAX_BROADCAST_BYTES < 200_000_000
