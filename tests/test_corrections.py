@@ -8,7 +8,8 @@ from curvematch.operators import changes
 from curvematch.operators.any_curves import as_series, fit_any_curves
 from curvematch.operators.fit import fit_studies
 from curvematch.operators.interpolation import label_between
-from curvematch.operators.suggest import suggest_catalogues
+from curvematch.operators.joins import materialize
+from curvematch.operators.suggest import catalogue_errors, suggest_catalogues
 from curvematch.plans import batch, refresh, table_jobs
 from curvematch.plans.pipeline import StudyRun
 from curvematch.sources.curve_files import read_curve_files
@@ -81,6 +82,22 @@ def test_suggestion_needs_every_x_and_prefers_the_least_error(spark):
     got = suggest_catalogues(b.studies(spark, {1: 99, 2: None, 3: 10}), training, curves).orderBy("study_id").collect()
     assert [tuple(r) for r in got] == [(1, 99, 11, 1, 1.0), (2, None, None, None, None)]
 
+def test_suggestion_is_the_same_in_blocks_of_any_size(spark):
+    xs, inf = [0.0, 1.0, 2.0], float("inf")
+    curves = b.catalogue(spark, 20, xs, {2: [1.0, 1.0, 1.0]})
+    for i in range(21, 27):  # equal catalogues on one grid; the lowest id wins
+        curves = curves.union(b.catalogue(spark, i, xs, {1: [None, 0.0, 0.0], 2: [inf, 9.0, 9.0]}))
+    training = b.training(spark, 1, xs, {1: [0.0, 0.0, 0.0], 3: [0.0, None, 2.0]})
+    for i in range(2, 8):
+        training = training.union(b.training(spark, i, [-0.0, 1.0], {2: [1.0, 1.0]}))
+    usable = materialize(training), materialize(curves)
+    whole = {tuple(r) for r in catalogue_errors(*usable).collect()}
+    blocks = catalogue_errors(*usable, block_values=150)
+    assert {tuple(r) for r in blocks.collect()} == whole and len(whole) == 49
+    assert blocks.rdd.getNumPartitions() == 7  # pairs on one grid don't meet in one task
+    got = suggest_catalogues(b.studies(spark, dict.fromkeys(range(1, 8))), training, curves).orderBy("study_id").collect()
+    assert [tuple(r)[2:] for r in got] == [(21, 2, 4.0)] + [(20, 1, 0.0)] * 6
+
 
 def test_files_of_any_width(spark):
     # made-up files: curves under free names, x not first
