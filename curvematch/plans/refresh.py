@@ -85,10 +85,10 @@ def compare_refit(studies: DataFrame, training: DataFrame, training_changes: Dat
         F.sum("gained").alias("gained"), F.sum("lost").alias("lost"))
     out = touched.df.select("study_id", F.explode(F.array(*map(F.lit, SERIES))).alias("series"))
     for side, fit in (("old", old), ("new", new)):
-        out = out.join(fit.best_fit().select("study_id", "series", F.col("candidate").alias(f"{side}_candidate"),
+        out = out.hint("merge").join(fit.best_fit().select("study_id", "series", F.col("candidate").alias(f"{side}_candidate"),
                                              F.col("max_dev").alias(f"{side}_max_dev")), ["study_id", "series"], "left")
     count = lambda name: F.coalesce(name, F.lit(0)).cast("long").alias(name)
-    return out.join(moved, ["study_id", "series"], "left").select(
+    return out.hint("merge").join(moved, ["study_id", "series"], "left").select(
         "study_id", "series", "old_candidate", "new_candidate", "old_max_dev", "new_max_dev", count("gained"), count("lost"))
 
 

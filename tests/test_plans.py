@@ -9,6 +9,7 @@ from curvematch.operators.fit import fit_studies
 from curvematch.operators.joins import MAX_BROADCAST_BYTES, lookup_join, row_bytes
 from curvematch.plans.batch import numbered_results
 from curvematch.plans.pipeline import StudyRun
+from curvematch.plans import refresh
 from curvematch.plans import table_jobs as jobs
 from curvematch.sources.tables import load_tables
 from tests import builders as b
@@ -124,3 +125,17 @@ def test_catalogues_sent_by_one_job_stay_small(spark, sf0001):
     catalogue = load_tables(spark, sf0001).ideal_curves
     # 150,000 catalogue rows, four times
     assert 150_000 * row_bytes(catalogue) > MAX_BROADCAST_BYTES and 4 * MAX_BROADCAST_BYTES < 200_000_000
+
+
+def test_a_lookup_above_the_bound_is_never_broadcast(spark):
+    rows = spark.range(10)  # looks small to the planner
+    joined = lookup_join(rows, spark.range(5), "id", lookup_rows=1_000_000_000)
+    assert joined.count() == 5 and "Broadcast" not in _plan(joined)
+
+
+def test_fits_are_compared_without_broadcasting_rows_of_series(spark, sf0001):
+    impact = refresh.refit_impact(spark, sf0001)
+    impact.collect()  # joins are settled while they run
+    plan = _plan(impact)
+    keys = [line.split("BroadcastHashJoin")[1].split("]")[0] for line in plan.splitlines() if "BroadcastHashJoin" in line]
+    assert keys and not any("series#" in k for k in keys)
