@@ -149,3 +149,24 @@ def test_rows_of_a_study_spread_over_tasks_share_a_file(spark, tmp_path):
     rows = spark.range(0, 400, 1, 8).selectExpr("id % 5 AS study_id", "id AS point_id")
     files = list(Path(store.replace("test_results", rows)).glob("study_id=*/*.parquet"))
     assert len(files) == 5 and store.read("test_results").count() == 400
+
+
+def _folders(spark, count: int) -> TableStore:
+    store = TableStore(spark, tempfile.mkdtemp(prefix="store-"))
+    rows = spark.range(count).select(F.col("id").alias("study_id"), F.lit(1).alias("id"), (F.col("id") * 10).alias("point_id"))
+    store.replace("test_results", rows)
+    return store
+
+
+def test_many_partition_folders_are_listed_in_few_tasks(spark):
+    count = 5 * spark.sparkContext.defaultParallelism
+    store = _folders(spark, count)
+    spark.sparkContext.setJobGroup("listing", "list folders")
+    try:
+        stored = store.read("test_results")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for j in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(j).stageIds]
+    assert 0 < sum(tracker.getStageInfo(s).numTasks for s in stages) < count
+    assert stored.count() == count
