@@ -170,3 +170,10 @@ def test_many_partition_folders_are_listed_in_few_tasks(spark):
     stages = [s for j in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(j).stageIds]
     assert 0 < sum(tracker.getStageInfo(s).numTasks for s in stages) < count
     assert stored.count() == count
+
+
+def test_one_partition_is_read_without_the_others(spark):
+    store = _folders(spark, 3)
+    one = store.read_partition("test_results", 2)
+    assert [(r.study_id, r.point_id) for r in one.collect()] == [(2, 20)] and len(one.inputFiles()) == 1
+    assert store.read_partition("test_results", 9).count() == 0
