@@ -177,3 +177,9 @@ def test_one_partition_is_read_without_the_others(spark):
     one = store.read_partition("test_results", 2)
     assert [(r.study_id, r.point_id) for r in one.collect()] == [(2, 20)] and len(one.inputFiles()) == 1
     assert store.read_partition("test_results", 9).count() == 0
+
+
+def test_sql_takes_tables_that_were_read_already(spark):
+    store = _folders(spark, 3)
+    known = {"test_results": store.read("test_results").where("study_id > 0")}
+    assert store.sql("SELECT COUNT(*) AS n FROM test_results", known).first().n == 2
