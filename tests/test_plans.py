@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from curvematch.operators.assign import tolerance_bands
+from curvematch.operators.assign import label_points, tolerance_bands
 from curvematch.operators.fit import fit_studies
-from curvematch.operators.joins import MAX_BROADCAST_BYTES, lookup_join, row_bytes
+from curvematch.operators.joins import MAX_BROADCAST_BYTES, Materialized, lookup_join, row_bytes
 from curvematch.plans.batch import numbered_results
 from curvematch.plans.pipeline import StudyRun
 from curvematch.plans import refresh
@@ -139,3 +139,15 @@ def test_fits_are_compared_without_broadcasting_rows_of_series(spark, sf0001):
     plan = _plan(impact)
     keys = [line.split("BroadcastHashJoin")[1].split("]")[0] for line in plan.splitlines() if "BroadcastHashJoin" in line]
     assert keys and not any("series#" in k for k in keys)
+
+
+def test_stored_results_keep_a_large_catalogue_out_of_the_driver(spark, sf0001):
+    run = StudyRun(load_tables(spark, sf0001))
+    # small to the planner, but counted as too large to broadcast
+    catalogue = Materialized(run.catalogue.df, 1_000_000_000)
+    rows = numbered_results(run.tables.test_points, lambda points: label_points(points, run.model, catalogue))
+    stored = rows.collect()  # joins are settled while they run
+    joins = [line for line in _plan(rows).splitlines() if "BroadcastHashJoin" in line]
+    assert joins and not any("_catalogue_id#" in line.split("]")[0] for line in joins)
+    usual = numbered_results(run.tables.test_points, run.labelled).collect()
+    assert sorted(map(str, stored)) == sorted(map(str, usual))  # as text, since NaN differs from itself
